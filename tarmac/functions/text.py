@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tarmac.functions.casts import as_column
 
@@ -24,7 +25,7 @@ def _strip_marks(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def strip_accents(values: pd.Series) -> pd.Series:
     """Decompose letters (Unicode NFD) and drop the combining marks: ``Ó`` -> ``O``.
 

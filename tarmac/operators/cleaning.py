@@ -28,6 +28,7 @@ class TableSpec:
     renames: Mapping[str, str] = field(default_factory=dict)
     converters: Mapping[str, Converter] = field(default_factory=dict)
     drops: Sequence[str] = ()
+    # Column -> fill value, or (value, type name) to fill with a typed literal.
     fills: Mapping[str, object] = field(default_factory=dict)
 
     def output_columns(self, raw_columns: Sequence[str]) -> list[str]:
@@ -46,7 +47,8 @@ class TableSpec:
                 value = self.converters[clean](value)
             if clean in self.fills:
                 fill = self.fills[clean]
-                value = F.coalesce(value, fill if isinstance(fill, Column) else F.lit(fill))
+                literal = F.lit(fill[0]).cast(fill[1]) if isinstance(fill, tuple) else F.lit(fill)
+                value = F.coalesce(value, literal)
             exprs.append(value.alias(clean))
         return raw.select(*exprs)
 

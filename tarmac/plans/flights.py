@@ -99,7 +99,7 @@ AIRPORT_SPEC = TableSpec(
     renames={"local": "aeropuerto", "oaci": "oac"},
     converters={"elev": plain_float, "distancia_ref": plain_float},
     drops=("inhab", "fir"),
-    fills={"distancia_ref": F.lit(0.0).cast("float")},
+    fills={"distancia_ref": (0.0, "float")},
 )
 
 

@@ -89,7 +89,7 @@ STATE_SPEC = TableSpec(
     drops=("area_type",),
 )
 
-TRIPS = F.col("renterTripsTaken")
+TRIPS = "renterTripsTaken"
 
 
 # --------------------------------------------------------------------------- loads
@@ -253,8 +253,8 @@ def rating_distribution(rentals: DataFrame) -> DataFrame:
 def fuel_mix_by_state(rentals: DataFrame) -> DataFrame:
     """Trips per fuel type and state, with the green (electric + hybrid) share."""
     fuel = F.col("fuelType")
-    named = {f"{f}_trips": sum_if(fuel == F.lit(f), TRIPS) for f in KNOWN_FUELS}
-    other = sum_if(fuel.isNull() | ~fuel.isin(*KNOWN_FUELS), TRIPS)
+    named = {f"{f}_trips": sum_if(fuel == F.lit(f), F.col(TRIPS)) for f in KNOWN_FUELS}
+    other = sum_if(fuel.isNull() | ~fuel.isin(*KNOWN_FUELS), F.col(TRIPS))
     totals = rentals.groupBy("state").agg(*[c.alias(n) for n, c in named.items()], other.alias("other_trips"))
     everything = sum((F.col(n) for n in list(named)[1:]), F.col(list(named)[0])) + F.col("other_trips")
     green = F.col("electric_trips") + F.col("hybrid_trips")

@@ -77,6 +77,9 @@ class Warehouse:
             .option("partitionOverwriteMode", "dynamic")
             .save(self.location(table))
         )
+        # Dynamic overwrite never removes a partition, so registering the
+        # folders found on storage brings the catalog up to date.
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.table(table)
 
