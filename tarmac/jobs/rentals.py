@@ -199,7 +199,12 @@ def report_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run both checks and fail when one does not hold; returns the materialised check rows."""
     shared_dir(spark)
     checks = report_consistency(c.flights(spark, source_dir), c.rentals(spark, source_dir)).checkpoint(eager=True)
-    failed = [row["check_name"] for row in checks.where(~F.col("holds")).collect()]
+    ensure_checks_hold(checks)
+    return checks
+
+
+def ensure_checks_hold(checks: DataFrame) -> None:
+    """Raise :class:`ReportCheckFailed` naming every check whose ``holds`` is not true."""
+    failed = [row["check_name"] for row in checks.where(~F.coalesce(F.col("holds"), F.lit(False))).collect()]
     if failed:
         raise ReportCheckFailed(f"report checks failed: {failed}")
-    return checks

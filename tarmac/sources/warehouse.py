@@ -126,9 +126,15 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an export written by :func:`export_csv` back with its report's types."""
+    """Read an export written by :func:`export_csv` back with its report's types.
+
+    An unquoted empty field reads as NULL and a quoted one (``""``) as empty
+    text: the reader's NULL marker is set to a control character that the
+    export never writes as a whole field, so only truly empty fields are NULL.
+    """
     return (
         spark.read.option("header", True)
+        .option("nullValue", "\u0000")
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
