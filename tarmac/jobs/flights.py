@@ -277,3 +277,11 @@ def airport_season_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tourist_airport_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     return seasons.tourist_airport_flag(c.flights(spark, source_dir), c.airports(spark, source_dir))
+
+
+def weekday_movement_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fl.weekday_movement_profile(c.flights(spark, source_dir))
+
+
+def airline_route_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fl.airline_route_concentration(c.flights(spark, source_dir))

@@ -203,9 +203,19 @@ def departure_routes(flights: DataFrame, airports: DataFrame, start: str = "2022
             "arribo": ("origen_destino", {"aeropuerto": "aeropuerto_arribo", "ref": "ciudad_arribo"}),
         },
     )
+    # The trailing sort keys only break ties; they also spread a busy day and
+    # minute over several range partitions of the sort.
     return routes.select(
         "fecha", "horaUTC", "aeropuerto_salida", "ciudad_salida", "aeropuerto_arribo", "ciudad_arribo", "pasajeros"
-    ).orderBy(F.desc("fecha"), F.desc("horaUTC"))
+    ).orderBy(
+        F.desc("fecha"),
+        F.desc("horaUTC"),
+        F.asc_nulls_first("aeropuerto_salida"),
+        F.asc_nulls_first("aeropuerto_arribo"),
+        F.asc_nulls_first("pasajeros"),
+        F.asc_nulls_first("ciudad_salida"),
+        F.asc_nulls_first("ciudad_arribo"),
+    )
 
 
 def top_airlines(
@@ -596,3 +606,47 @@ def passenger_forecast_by_airport(flights: DataFrame, base_year: int = 2021) ->
         F.col("mes").cast("int").alias("mes"),
         (F.col("pasajeros") * F.col("growth")).cast("double").alias("forecast"),
     )
+
+
+# ------------------------------------------------------------------ added reports
+
+
+def weekday_movement_profile(flights: DataFrame) -> DataFrame:
+    """Movements, take-offs and passengers per ISO day of week (1 = Monday .. 7 = Sunday).
+
+    Rows without a date form one NULL group.  Sizes staffing and slot planning
+    by weekday the way ``hourly_movement_profile`` does by hour.
+    """
+    weekday = ((F.dayofweek("fecha") + F.lit(5)) % F.lit(7) + F.lit(1)).alias("weekday")
+    return flights.groupBy(weekday).agg(
+        F.count(F.lit(1)).alias("movements"),
+        count_if(F.col("tipo_de_movimiento") == F.lit(TAKEOFF)).alias("takeoffs"),
+        F.sum("pasajeros").cast("bigint").alias("pasajeros"),
+    )
+
+
+def airline_route_concentration(flights: DataFrame) -> DataFrame:
+    """Per airline: take-off routes flown, passengers, and the share carried on its busiest route.
+
+    Take-offs are summed per (airline, route) first; the per-airline window then
+    sees one row per route the airline flies.  The busiest route is the one with
+    most passengers, ties to the smaller origin, then destination (NULL first).
+    ``top_route_share`` is NULL when the airline carried no passengers.
+    """
+    per_route = takeoff_rows(flights).groupBy(
+        "aerolinea_nombre", F.col("aeropuerto").alias("origin"), F.col("origen_destino").alias("destination")
+    ).agg(F.sum("pasajeros").cast("bigint").alias("pasajeros"))
+    order = Window.partitionBy("aerolinea_nombre").orderBy(
+        F.desc("pasajeros"), F.asc_nulls_first("origin"), F.asc_nulls_first("destination")
+    )
+    ranked = per_route.withColumn("_r", F.row_number().over(order))
+    return ranked.groupBy("aerolinea_nombre").agg(
+        F.count(F.lit(1)).alias("routes"),
+        F.sum("pasajeros").cast("bigint").alias("pasajeros"),
+        F.max(F.when(F.col("_r") == 1, F.col("origin"))).alias("top_origin"),
+        F.max(F.when(F.col("_r") == 1, F.col("destination"))).alias("top_destination"),
+        F.max(F.when(F.col("_r") == 1, F.col("pasajeros"))).alias("top_route_pasajeros"),
+    ).withColumn(
+        "top_route_share",
+        F.when(F.col("pasajeros") != 0, F.col("top_route_pasajeros") / F.col("pasajeros")),
+    )

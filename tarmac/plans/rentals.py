@@ -302,15 +302,11 @@ def missing_fuel_type_imputation(rentals: DataFrame, fuels: Sequence[str] = KNOW
         return ranked.select(*keys, F.col("fuelType").alias(out))
 
     missing = rentals.where(fuel.isNull() | (fuel == F.lit(""))).select("owner_id", "make", "model", "year", "state")
-    # Null-safe joins: a NULL make or model matches training rows with the same NULL.
-    model_pick = best(by_model, ["make", "model"], "_model_fuel")
-    make_pick = best(by_make, ["make"], "_make_fuel")
-    out = missing.join(
-        model_pick,
-        missing["make"].eqNullSafe(model_pick["make"]) & missing["model"].eqNullSafe(model_pick["model"]),
-        "left",
-    ).select(missing["*"], model_pick["_model_fuel"])
-    out = out.join(make_pick, out["make"].eqNullSafe(make_pick["make"]), "left").select(out["*"], make_pick["_make_fuel"])
+    # Exact-text matches: a NULL make or model has no peers.  The picks hold one
+    # row per model or make, so they are broadcast when their size is proven small.
+    model_pick = sized_broadcast(best(by_model, ["make", "model"], "_model_fuel"))
+    make_pick = sized_broadcast(best(by_make, ["make"], "_make_fuel"))
+    out = missing.join(model_pick, ["make", "model"], "left").join(make_pick, ["make"], "left")
     return out.select(
         "owner_id", "make", "model", "year", "state", F.coalesce("_model_fuel", "_make_fuel").alias("predicted_fuel")
     )
