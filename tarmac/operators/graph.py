@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.session import shared_dir
+from tarmac.operators.relational import checkpointed
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)  # fail early with a clear message when no shared folder is set
-    return df.checkpoint(eager=True)
+_materialise = checkpointed
 
 
 def directed_edges(df: DataFrame, src: str, dst: str, drop_self_loops: bool = True) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import shared_dir
+
 # Dimensions up to this many rows are broadcast to every executor.  The two
 # reference lists of the domains (airfields, US states) hold a few hundred rows
 # and do not grow with the movement or listing volume.
@@ -32,6 +34,17 @@ def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
     return F.broadcast(dim) if has_at_most(dim, max_rows) else dim
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several branches of a plan read:
+    the input is scanned once, and a lost executor re-reads the checkpoint
+    instead of recomputing from the raw input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _date(value: str | dt.date) -> Column:
     return F.lit(dt.date.fromisoformat(value) if isinstance(value, str) else value)
 

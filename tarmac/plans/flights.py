@@ -25,6 +25,7 @@ from tarmac.operators import graph, seasonal, sketches
 from tarmac.operators.cleaning import TableSpec
 from tarmac.operators.quality import repeated_rows, spelling_variants, unmatched_keys
 from tarmac.operators.relational import (
+    checkpointed,
     count_if,
     filter_date_range,
     join_role_playing,
@@ -277,17 +278,17 @@ def airport_seasonality(flights: DataFrame, airports: DataFrame, excluded: Seque
     Movements are summed per airport and month once, and both the ranking and
     the report are computed from those few rows.
     """
-    monthly = (
+    # One row per airport and month: small, read by both the ranking and the
+    # report, so it is materialised once and the movements are scanned once.
+    monthly = checkpointed(
         flights.where(F.col("aeropuerto").isNotNull())
         .groupBy("aeropuerto", F.year("fecha").alias("anho"), F.month("fecha").alias("mes"))
         .agg(F.sum("pasajeros").alias("pasajeros"))
     )
-    ranking = (
-        monthly.where(~F.col("aeropuerto").isin(*excluded))
-        .groupBy("aeropuerto")
-        .agg(F.sum("pasajeros").alias("total"))
+    totals = monthly.where(~F.col("aeropuerto").isin(*excluded)).groupBy("aeropuerto").agg(
+        F.sum("pasajeros").alias("total")
     )
-    ranked = top_k(ranking, "total", k, ["aeropuerto"]).select("aeropuerto")
+    ranked = top_k(totals, "total", k, ["aeropuerto"]).select("aeropuerto")
     cities = airports.select("aeropuerto", F.col("ref").alias("ciudad"))
     report = monthly.join(F.broadcast(ranked), "aeropuerto", "left_semi").join(sized_broadcast(cities), "aeropuerto")
     return (
@@ -442,16 +443,24 @@ def airline_monthly_share(flights: DataFrame) -> DataFrame:
 
 
 def unmatched_movement_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Codes in ``aeropuerto`` or ``origen_destino`` missing from the airport list, with their traffic."""
-    codes = airports.select(F.col("aeropuerto").alias("k"))
-    measures = [F.count(F.lit(1)).alias("movements"), F.sum("pasajeros").cast("bigint").alias("pasajeros")]
-    parts = [
-        unmatched_keys(flights, F.col(role), codes, measures).select(
-            F.lit(role).alias("role"), F.col("k").alias("code"), "movements", "pasajeros"
+    """Codes in ``aeropuerto`` or ``origen_destino`` missing from the airport list, with their traffic.
+
+    Both roles come from one pass over the movements: each row is read once and
+    contributes one (role, code) cell per role before the aggregation.
+    """
+    cells = flights.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("aeropuerto").alias("role"), F.col("aeropuerto").alias("code"), F.col("pasajeros")),
+                F.struct(F.lit("origen_destino").alias("role"), F.col("origen_destino").alias("code"), F.col("pasajeros")),
+            )
         )
-        for role in ("aeropuerto", "origen_destino")
-    ]
-    return parts[0].unionByName(parts[1])
+    )
+    per_code = cells.groupBy("role", "code").agg(
+        F.count(F.lit(1)).alias("movements"), F.sum("pasajeros").cast("bigint").alias("pasajeros")
+    )
+    known = sized_broadcast(airports.select(F.col("aeropuerto").alias("code")).distinct())
+    return per_code.join(known, "code", "left_anti").select("role", "code", "movements", "pasajeros")
 
 
 def duplicate_movements(extracts: Sequence[DataFrame]) -> DataFrame:
@@ -518,34 +527,39 @@ def airport_reachability_hops(spark: SparkSession, flights: DataFrame, origin: s
     return hops.select(F.col("node").alias("aeropuerto"), F.col("hops").cast("int").alias("hops"))
 
 
+def _code_pairs(rows: DataFrame) -> DataFrame:
+    """Distinct (aeropuerto, origen_destino) pairs with their row count, materialised once.
+
+    Their number is bounded by the square of the number of airport codes, not
+    by the number of movements; nodes and edges are both derived from it.
+    """
+    return checkpointed(
+        rows.groupBy(F.col("aeropuerto").alias("a"), F.col("origen_destino").alias("b")).agg(
+            F.count(F.lit(1)).alias("n")
+        )
+    )
+
+
+def _pair_nodes(pairs: DataFrame) -> DataFrame:
+    codes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
+    return codes.where(F.col("node").isNotNull()).distinct()
+
+
 def airport_network_components(spark: SparkSession, flights: DataFrame) -> DataFrame:
     """Connected groups of airports linked by any movement; ``component`` is the group's smallest code."""
-    codes = flights.select(F.col("aeropuerto").alias("node")).unionByName(
-        flights.select(F.col("origen_destino").alias("node"))
-    )
-    nodes = codes.where(F.col("node").isNotNull()).distinct()
-    edges = graph.directed_edges(flights, "aeropuerto", "origen_destino", drop_self_loops=False)
-    comps = graph.connected_components(spark, nodes, edges)
+    pairs = _code_pairs(flights)
+    edges = graph.directed_edges(pairs, "a", "b", drop_self_loops=False)
+    comps = graph.connected_components(spark, _pair_nodes(pairs), edges)
     return comps.select(F.col("node").alias("aeropuerto"), "component", "component_size")
 
 
 def airport_pagerank(spark: SparkSession, flights: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of airports on the take-off network, each route weighted by its take-offs."""
-    takeoffs = takeoff_rows(flights)
-    codes = takeoffs.select(F.col("aeropuerto").alias("node")).unionByName(
-        takeoffs.select(F.col("origen_destino").alias("node"))
-    )
-    nodes = codes.where(F.col("node").isNotNull()).distinct()
-    weights = (
-        takeoffs.where(
-            F.col("aeropuerto").isNotNull()
-            & F.col("origen_destino").isNotNull()
-            & (F.col("aeropuerto") != F.col("origen_destino"))
-        )
-        .groupBy(F.col("aeropuerto").alias("src"), F.col("origen_destino").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    """PageRank of airports on the take-off network, each route weighted by its number of take-offs."""
+    pairs = _code_pairs(takeoff_rows(flights))
+    weights = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))).select(
+        F.col("a").alias("src"), F.col("b").alias("dst"), F.col("n").cast("double").alias("weight")
     )
-    ranks = graph.pagerank(spark, nodes, weights, damping=damping)
+    ranks = graph.pagerank(spark, _pair_nodes(pairs), weights, damping=damping)
     return ranks.select(F.col("node").alias("aeropuerto"), "rank")
 
 
