@@ -1,28 +1,49 @@
-"""Session-level settings the library reads but never overrides."""
+"""Session-level settings the library reads, and the shared folders derived from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """Folder on shared storage for checkpoints and intermediate tables.
+def warehouse_dir(spark: SparkSession) -> str:
+    """Root folder of the session catalog's tables (``spark.sql.warehouse.dir``)."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
-    It is the cluster's ``spark.checkpoint.dir`` (or the directory set through
-    ``SparkContext.setCheckpointDir``); when neither is set, ``_checkpoints``
-    under the warehouse root is set as the session's checkpoint folder.  Executors can be lost at any time, so
-    everything that must outlive a task is written there, never to a
-    machine-local temporary folder.
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # a remote (Connect) session has no SparkContext
+        return None
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """Stable shared folder named by the cluster: ``spark.checkpoint.dir``.
+
+    When it is unset, ``_checkpoints`` under the warehouse root is used; the
+    warehouse lives on the same shared storage as the tables.  Streaming
+    checkpoints go here, so a restarted query in a new session finds its
+    progress again.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        # Unset: fall back to a folder beside the warehouse tables, which live
-        # on the same shared storage.
-        configured = f"{warehouse_dir(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or f"{warehouse_dir(spark)}/_checkpoints").rstrip("/")
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder of the session catalog's tables (``spark.sql.warehouse.dir``)."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+def shared_dir(spark: SparkSession) -> str:
+    """Folder for ``DataFrame.checkpoint`` of the running application.
+
+    It is the context's checkpoint directory (``SparkContext.setCheckpointDir``
+    or ``spark.checkpoint.dir``); when neither is set, :func:`checkpoint_root` is
+    set as the context's checkpoint directory.  Executors can be lost at any
+    time, so everything that must outlive a task is written there, never to a
+    machine-local temporary folder.
+    """
+    current = _context_checkpoint_dir(spark)
+    if current:
+        return current.rstrip("/")
+    root = checkpoint_root(spark)
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:  # Connect sessions checkpoint through the server's own setting
+        return root
+    return (_context_checkpoint_dir(spark) or root).rstrip("/")

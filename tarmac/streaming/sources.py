@@ -23,7 +23,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarmac.session import shared_dir, warehouse_dir
+from tarmac.session import checkpoint_root, warehouse_dir
 from tarmac.sources.raw import MissingHeadersError
 
 
@@ -58,7 +58,7 @@ def stream_id(source_dir: str) -> str:
 
 
 def checkpoint_path(spark: SparkSession, name: str, source_dir: str) -> str:
-    return f"{shared_dir(spark)}/streams/{name}-{stream_id(source_dir)}"
+    return f"{checkpoint_root(spark)}/streams/{name}-{stream_id(source_dir)}"
 
 
 def output_path(spark: SparkSession, database: str, name: str, source_dir: str) -> str:

@@ -72,3 +72,16 @@ def test_rental_streams_equal_batch(spark, root):
         rows(rental_jobs.trips_by_fuel(spark, source)),
         "fuel totals",
     )
+
+
+def test_stream_progress_survives_a_new_application_checkpoint_folder(spark, root):
+    folder = staged_source(root, ["movements_2021", "movements_2022"])
+    arrive(root, folder, "movements_2021", "sf0.001", "a")
+    arrive(root, folder, "movements_2022", "sf0.001", "a")
+    first = rows(flight_streams.streaming_flight_append(spark, folder))
+    # A new application gets a new context checkpoint folder; the stream must resume, not restart.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-next-app-"))
+    arrive(root, folder, "movements_2021", "odd", "b")
+    after = rows(flight_streams.streaming_flight_append(spark, folder))
+    assert_same_rows(after, rows(flight_jobs.flight_movements_load(spark, folder)), "resumed stream")
+    assert len(after) > len(first)
