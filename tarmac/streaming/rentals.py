@@ -26,7 +26,7 @@ def rental_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_rentals_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append each arriving listing, cleaned and joined exactly as the batch load does, to the rental table."""
     path = st.output_path(spark, c.RENTALS_DB, "car_rental_analytics_stream", source_dir)
-    st.append_to_files(rental_stream(spark, source_dir), path, st.checkpoint_path(spark, "rentals_load", source_dir))
+    st.append_to_files(rental_stream(spark, source_dir), path, st.checkpoint_path(spark, c.RENTALS_DB, "rentals_load", source_dir))
     return st.read_files(spark, path, RENTAL_SCHEMA)
 
 
@@ -36,5 +36,5 @@ def streaming_fuel_trip_totals(spark: SparkSession, source_dir: str) -> DataFram
     known = rows.where(F.col("fuelType").isNotNull() & (F.col("fuelType") != F.lit("")))
     totals = known.groupBy("fuelType").agg(F.sum("renterTripsTaken").cast("bigint").alias("total_rent"))
     path = st.output_path(spark, c.RENTALS_DB, "fuel_trip_totals_stream", source_dir)
-    st.replace_totals(totals, path, st.checkpoint_path(spark, "fuel_trip_totals", source_dir))
+    st.replace_totals(totals, path, st.checkpoint_path(spark, c.RENTALS_DB, "fuel_trip_totals", source_dir))
     return st.read_files(spark, path, FUEL_SCHEMA)

@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarmac.session import checkpoint_root, warehouse_dir
+from tarmac.session import warehouse_dir
 from tarmac.sources.raw import MissingHeadersError
 
 
@@ -57,14 +58,20 @@ def stream_id(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def checkpoint_path(spark: SparkSession, name: str, source_dir: str) -> str:
-    return f"{checkpoint_root(spark)}/streams/{name}-{stream_id(source_dir)}"
-
-
 def output_path(spark: SparkSession, database: str, name: str, source_dir: str) -> str:
+    """Folder of a stream's output table in the warehouse, one per source folder."""
     return f"{warehouse_dir(spark)}/{database}.db/{name}_{stream_id(source_dir)}"
 
 
+def checkpoint_path(spark: SparkSession, database: str, name: str, source_dir: str) -> str:
+    """Checkpoint of the stream writing ``output_path(...)``, kept beside that output.
+
+    Progress and output must share one lifetime: a checkpoint that outlived its
+    output (or the reverse) would make a restarted query skip or repeat rows.
+    """
+    return f"{warehouse_dir(spark)}/{database}.db/_stream_checkpoints/{name}_{stream_id(source_dir)}"
+
+
 def append_to_files(df: DataFrame, path: str, checkpoint: str, query_name: str | None = None) -> None:
     """Append a stream to Parquet files at ``path`` until the available input is consumed."""
     writer = (
@@ -96,5 +103,8 @@ def replace_totals(df: DataFrame, path: str, checkpoint: str) -> None:
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a sink's output; an empty or not yet written output reads as no rows."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a sink's output; an output no batch has written yet reads as no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
