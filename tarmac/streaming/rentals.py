@@ -17,7 +17,7 @@ RENTAL_SCHEMA = (
 FUEL_SCHEMA = "fuelType string, total_rent bigint"
 
 
-def rental_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def _rental_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arriving listings, cleaned and joined to the state list read once as a static table."""
     listings = rt.clean_vehicles(st.raw_stream(spark, source_dir, c.LISTINGS, rt.VEHICLE_HEADERS))
     return rt.rental_analytics(listings, c.states(spark, source_dir))
@@ -26,13 +26,13 @@ def rental_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_rentals_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append each arriving listing, cleaned and joined exactly as the batch load does, to the rental table."""
     path = st.output_path(spark, c.RENTALS_DB, "car_rental_analytics_stream", source_dir)
-    st.append_to_files(rental_stream(spark, source_dir), path, st.checkpoint_path(spark, c.RENTALS_DB, "rentals_load", source_dir))
+    st.append_to_files(_rental_stream(spark, source_dir), path, st.checkpoint_path(spark, c.RENTALS_DB, "rentals_load", source_dir))
     return st.read_files(spark, path, RENTAL_SCHEMA)
 
 
 def streaming_fuel_trip_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running trips per known fuel type (NULL and empty fuel excluded)."""
-    rows = rental_stream(spark, source_dir)
+    rows = _rental_stream(spark, source_dir)
     known = rows.where(F.col("fuelType").isNotNull() & (F.col("fuelType") != F.lit("")))
     totals = known.groupBy("fuelType").agg(F.sum("renterTripsTaken").cast("bigint").alias("total_rent"))
     path = st.output_path(spark, c.RENTALS_DB, "fuel_trip_totals_stream", source_dir)
