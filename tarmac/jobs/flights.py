@@ -285,3 +285,11 @@ def weekday_movement_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def airline_route_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return fl.airline_route_concentration(c.flights(spark, source_dir))
+
+
+def route_monthly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fl.route_monthly_traffic(c.flights(spark, source_dir))
+
+
+def airport_peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fl.airport_peak_hour(c.flights(spark, source_dir))

@@ -208,3 +208,7 @@ def ensure_checks_hold(checks: DataFrame) -> None:
     failed = [row["check_name"] for row in checks.where(~F.coalesce(F.col("holds"), F.lit(False))).collect()]
     if failed:
         raise ReportCheckFailed(f"report checks failed: {failed}")
+
+
+def green_share_by_make(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rt.green_share_by_make(c.rentals(spark, source_dir))

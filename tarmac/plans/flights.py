@@ -664,3 +664,45 @@ def airline_route_concentration(flights: DataFrame) -> DataFrame:
         "top_route_share",
         F.when(F.col("pasajeros") != 0, F.col("top_route_pasajeros") / F.col("pasajeros")),
     )
+
+
+def route_monthly_traffic(flights: DataFrame) -> DataFrame:
+    """Take-offs and passengers per directed route and calendar month (NULL date: NULL year and month)."""
+    return (
+        takeoff_rows(flights)
+        .groupBy(
+            F.col("aeropuerto").alias("origin"),
+            F.col("origen_destino").alias("destination"),
+            F.year("fecha").alias("anho"),
+            F.month("fecha").alias("mes"),
+        )
+        .agg(F.count(F.lit(1)).alias("departures"), F.sum("pasajeros").cast("bigint").alias("pasajeros"))
+    )
+
+
+def airport_peak_hour(flights: DataFrame) -> DataFrame:
+    """Each airport's busiest UTC hour by movements (ties to the earlier hour) and its share of the day.
+
+    Only movements with a well-formed time count.  Movements are first counted
+    per airport and hour, so the per-airport window sees at most 24 rows.
+    """
+    per_hour = (
+        flights.select("aeropuerto", hour_of_day("horaUTC").alias("hour"))
+        .where(F.col("hour").isNotNull())
+        .groupBy("aeropuerto", "hour")
+        .agg(F.count(F.lit(1)).alias("movements"))
+    )
+    airport = Window.partitionBy("aeropuerto")
+    ranked = per_hour.withColumns(
+        {
+            "_r": F.row_number().over(airport.orderBy(F.desc("movements"), F.asc("hour"))),
+            "timed_movements": F.sum("movements").over(airport),
+        }
+    )
+    return ranked.where(F.col("_r") == 1).select(
+        "aeropuerto",
+        F.col("hour").alias("peak_hour"),
+        F.col("movements").alias("peak_movements"),
+        F.col("timed_movements").cast("bigint").alias("timed_movements"),
+        (F.col("movements") / F.col("timed_movements")).alias("peak_share"),
+    )

@@ -322,3 +322,23 @@ def approx_distinct_owners_by_state(rentals: DataFrame) -> DataFrame:
     return rentals.groupBy("state").agg(
         F.count(F.lit(1)).alias("vehicles"), sketches.approx_distinct("owner_id").alias("approx_owners")
     )
+
+
+def green_share_by_make(rentals: DataFrame, fuels: Sequence[str] = GREEN_FUELS) -> DataFrame:
+    """Vehicles per make, how many are green (hybrid or electric), and the green share of its vehicles and trips."""
+    green = F.col("fuelType").isin(*fuels)
+    totals = rentals.groupBy("make").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.count(F.when(green, F.lit(1))).alias("green_vehicles"),
+        F.sum(TRIPS).cast("bigint").alias("trips"),
+        sum_if(green, F.col(TRIPS)).alias("green_trips"),
+    )
+    return totals.select(
+        "make",
+        "vehicles",
+        "green_vehicles",
+        (F.col("green_vehicles") / F.col("vehicles")).alias("green_vehicle_share"),
+        "trips",
+        "green_trips",
+        F.when(F.col("trips") != 0, F.col("green_trips") / F.col("trips")).alias("green_trip_share"),
+    )
