@@ -36,8 +36,8 @@ def strip_accents(values: pd.Series) -> pd.Series:
 
 
 def squeeze_upper(c: str | Column) -> Column:
-    """Trim, collapse inner white-space runs to one space and upper-case."""
-    return F.upper(F.regexp_replace(F.trim(as_column(c)), r"\s+", " "))
+    """Collapse white-space runs to one space, trim and upper-case (a leading tab goes like a space)."""
+    return F.upper(F.trim(F.regexp_replace(as_column(c), r"\s+", " ")))
 
 
 def folded_name(c: str | Column) -> Column:

@@ -1,6 +1,6 @@
 WITH spellings AS (
     SELECT aerolinea_nombre AS spelling, COUNT(*) AS movements,
-           strip_accents(upper(regexp_replace(trim(aerolinea_nombre), '\s+', ' ', 'g'))) AS normalized_name
+           strip_accents(upper(trim(regexp_replace(aerolinea_nombre, '\s+', ' ', 'g')))) AS normalized_name
     FROM flight_movements
     WHERE aerolinea_nombre IS NOT NULL
     GROUP BY aerolinea_nombre

@@ -1,6 +1,6 @@
 WITH spellings AS (
     SELECT provincia AS spelling, COUNT(*) AS airports,
-           strip_accents(upper(regexp_replace(trim(provincia), '\s+', ' ', 'g'))) AS normalized_name
+           strip_accents(upper(trim(regexp_replace(provincia, '\s+', ' ', 'g')))) AS normalized_name
     FROM airport_details_clean
     WHERE provincia IS NOT NULL
     GROUP BY provincia

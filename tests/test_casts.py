@@ -69,6 +69,7 @@ def test_hour_of_day(spark):
     "raw, folded",
     [
         (" Aerolíneas  Argentinas ", "AEROLINEAS ARGENTINAS"),
+        ("\tAerolíneas\u00a0x ", "AEROLINEAS\u00a0X"),
         ("CIUDAD AUTÓNOMA DE BUENOS AIRES", "CIUDAD AUTONOMA DE BUENOS AIRES"),
         ("córdoba", "CORDOBA"),
         ("Compañía", "COMPANIA"),
