@@ -87,7 +87,7 @@ def pagerank(
     nodes: DataFrame,
     weighted_edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_iterations: int = 500,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.

@@ -14,7 +14,6 @@ partitioned warehouse copy they prune partitions and reach the Parquet scan.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.casts import day_first_date, hour_of_day, plain_float, truncated_int
 from tarmac.operators import graph, seasonal, sketches
 from tarmac.operators.cleaning import TableSpec
-from tarmac.operators.quality import repeated_rows, spelling_variants, unmatched_keys
+from tarmac.operators.quality import repeated_rows, spelling_variants
 from tarmac.operators.relational import (
     checkpointed,
     count_if,
