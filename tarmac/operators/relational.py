@@ -99,6 +99,21 @@ def join_dimension(
     return fact.join(side, fact[fact_key] == side[dim_key], how).drop(side[dim_key])
 
 
+def join_with_predicate(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    predicate: Column,
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Inner equi-join on ``key`` whose condition also tests fact columns (e.g. take-offs only).
+
+    For an inner join a condition on the fact alone equals a filter before the
+    join, which is how it is applied, so Catalyst can push it into the scan.
+    """
+    return fact.where(predicate).join(sized_broadcast(dim, max_rows), key, "inner")
+
+
 def join_using(left: DataFrame, right: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Inner equi-join on a shared column name; the key appears once, first."""
     return left.join(sized_broadcast(right, max_rows), key, "inner")

@@ -1,28 +1,18 @@
 """Bounded-memory summaries for very large inputs.
 
 Distinct counts and quantiles use Spark's built-in sketches (HyperLogLog++ and
-Greenwald-Khanna), which aggregate partially on each task and merge after the
-shuffle.  Frequent items use a Misra-Gries summary built per partition and merged
-by summing counters: with ``capacity`` counters per partition every estimate is an
-undercount by at most ``T / (capacity + 1)``, where ``T`` is the total count.
+Greenwald-Khanna).  Both are aggregate buffers of fixed size that each task
+fills from its own rows and that are merged after the shuffle, so a group
+holding a third of all rows costs one small buffer per task.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.operators.relational import top_k
-
-# Ship this module's Python functions to the workers by value, so tasks run
-# even where the package is not installed next to the Python workers.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Relative standard deviation of HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 # Accuracy of the Greenwald-Khanna quantile summary: rank error at most n / accuracy.
@@ -39,44 +29,3 @@ def approx_quantiles(c: str | Column, probabilities: Sequence[float], accuracy:
 
 def approx_median(c: str | Column, accuracy: int = QUANTILE_ACCURACY) -> Column:
     return F.percentile_approx(c, 0.5, accuracy)
-
-
-def _prune(counters: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count and keep the positives."""
-    if len(counters) <= capacity:
-        return counters
-    cut = counters.nlargest(capacity + 1).iloc[-1]
-    counters = counters - cut
-    return counters[counters > 0]
-
-
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = None
-        for batch in batches:
-            # Exact counts of one Arrow batch, merged into the running summary.
-            counts = batch["item"].value_counts(sort=False)
-            counters = counts if counters is None else counters.add(counts, fill_value=0)
-            counters = _prune(counters.astype("int64"), capacity)
-        if counters is not None and len(counters):
-            yield pd.DataFrame({"item": counters.index.astype("object"), "count": counters.to_numpy()})
-
-    return summarise
-
-
-def frequent_items(df: DataFrame, keys: Sequence[str], k: int, capacity: int = 2_000) -> DataFrame:
-    """The ``k`` most frequent key combinations, estimated in one pass with bounded memory.
-
-    Every partition keeps at most ``capacity`` counters however many distinct
-    keys it sees; the per-partition summaries are merged by summing.  Estimates
-    (``approx_count``) never exceed the true count and fall short by at most
-    ``T / (capacity + 1)`` for ``T`` input rows.  Ties at the cut go to the
-    smaller keys.  Key combinations travel as one JSON text, which keeps NULL
-    apart from every text value.
-    """
-    items = df.select(F.to_json(F.array(*[F.col(key).cast("string") for key in keys])).alias("item"))
-    summaries = items.mapInPandas(_misra_gries(capacity), "item string, count long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("approx_count"))
-    decoded = merged.select(F.from_json("item", "array<string>").alias("_k"), "approx_count")
-    decoded = decoded.select(*[F.col("_k")[i].alias(key) for i, key in enumerate(keys)], "approx_count")
-    return top_k(decoded, "approx_count", k, list(keys))

@@ -12,7 +12,7 @@ WITH halves AS (
     WHERE aeropuerto IS NOT NULL AND year(fecha) = 2021 AND month(fecha) >= 7
     GROUP BY aeropuerto, mes
 )
-SELECT h.aeropuerto, 2022 AS anho, CAST(g.mes AS INTEGER) AS mes,
+SELECT h.aeropuerto, 2022 AS anho, h.mes,
        CAST(COALESCE(m.pasajeros, 0) AS DOUBLE) * (CAST(h.h1_2022 AS DOUBLE) / CAST(h.h1_2021 AS DOUBLE)) AS forecast
-FROM halves h CROSS JOIN range(7, 13) g(mes)
-LEFT JOIN monthly m ON m.aeropuerto = h.aeropuerto AND m.mes = g.mes
+FROM (SELECT *, CAST(unnest(generate_series(7, 12)) AS INTEGER) AS mes FROM halves) h
+LEFT JOIN monthly m ON m.aeropuerto = h.aeropuerto AND m.mes = h.mes

@@ -6,9 +6,9 @@ WITH monthly AS (
 ), totals AS (
     SELECT aeropuerto FROM monthly GROUP BY aeropuerto HAVING SUM(pasajeros) > 0
 ), grid AS (
-    SELECT t.aeropuerto, CAST(g.mes AS INTEGER) AS mes, CAST(COALESCE(m.pasajeros, 0) AS BIGINT) AS pasajeros
-    FROM totals t CROSS JOIN range(1, 13) g(mes)
-    LEFT JOIN monthly m ON m.aeropuerto = t.aeropuerto AND m.mes = g.mes
+    SELECT t.aeropuerto, t.mes, CAST(COALESCE(m.pasajeros, 0) AS BIGINT) AS pasajeros
+    FROM (SELECT aeropuerto, CAST(unnest(generate_series(1, 12)) AS INTEGER) AS mes FROM totals) t
+    LEFT JOIN monthly m ON m.aeropuerto = t.aeropuerto AND m.mes = t.mes
 )
 SELECT aeropuerto,
        CAST(arg_max(mes, pasajeros * 100 - mes) AS INTEGER) AS peak_mes, MAX(pasajeros) AS peak_pasajeros,

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from tarmac.functions import day_first_date, folded_name, hour_of_day, plain_float, rounded_int, truncated_int
 
 
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "legacy"])
+def ansi_mode(spark, request):
+    """Every conversion must behave the same with ANSI mode on and off."""
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
 def convert(spark, values, fn):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     return [r[0] for r in df.orderBy("i").select(fn(F.col("v"))).collect()]

@@ -72,17 +72,6 @@ def test_approx_top_routes(spark, root, which):
             assert route in returned
 
 
-def test_frequent_items_with_a_small_summary(spark):
-    # Made-up keys: one key holds a third of the rows, plus a long tail and NULLs.
-    rows = [("hot", None)] * 3000 + [(f"k{i % 500}", "x") for i in range(6000)] + [(None, None)] * 200
-    df = spark.createDataFrame(rows, "a string, b string").repartition(4)
-    from tarmac.operators.sketches import frequent_items
-
-    top = frequent_items(df, ["a", "b"], 3, capacity=50).collect()
-    assert top[0]["a"] == "hot" and top[0]["b"] is None
-    assert 3000 - len(rows) / 51 <= top[0]["approx_count"] <= 3000
-
-
 @pytest.mark.parametrize("which", [0, 1])
 def test_approx_rental_sketches(spark, root, which):
     rentals = c.rentals(spark, sources(root)[which])
