@@ -45,13 +45,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _date(value: str | dt.date) -> Column:
-    return F.lit(dt.date.fromisoformat(value) if isinstance(value, str) else value)
+def _as_date(value: str | dt.date) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def filter_date_range(df: DataFrame, col: str, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Keep rows whose date lies in ``[start, end]``, both ends included; NULL dates drop."""
-    return df.where(F.col(col).between(_date(start), _date(end)))
+def filter_date_range(
+    df: DataFrame,
+    col: str,
+    start: str | dt.date,
+    end: str | dt.date,
+    partition_cols: tuple[str, str] = ("anho", "mes"),
+) -> DataFrame:
+    """Keep rows whose date lies in ``[start, end]``, both ends included; NULL dates drop.
+
+    When ``df`` also carries the year and month partition columns of the stored
+    flight table, the same range is stated on them as well, so the scan reads
+    only the months it needs (partition pruning) before testing the dates.
+    """
+    first, last = _as_date(start), _as_date(end)
+    condition = F.col(col).between(F.lit(first), F.lit(last))
+    year, month = partition_cols
+    if year in df.columns and month in df.columns:
+        year_month = F.col(year) * 100 + F.col(month)
+        condition = year_month.between(first.year * 100 + first.month, last.year * 100 + last.month) & condition
+    return df.where(condition)
 
 
 def filter_equals(df: DataFrame, col: str, value: object) -> DataFrame:

@@ -171,7 +171,7 @@ def load_rejects(extracts: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference reports
+# ------------------------------------------------------------------- headline reports
 
 
 def flights_in_period(flights: DataFrame, start: str = "2021-12-01", end: str = "2022-01-31") -> DataFrame:

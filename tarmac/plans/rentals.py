@@ -148,7 +148,7 @@ def duplicate_listings(raw_vehicles: DataFrame) -> DataFrame:
     return repeated_rows(raw_vehicles, VEHICLE_HEADERS, list(VEHICLE_RENAMES.values()))
 
 
-# ------------------------------------------------------------------ reference reports
+# ------------------------------------------------------------------- headline reports
 
 
 def green_trips(rentals: DataFrame, fuels: Sequence[str] = GREEN_FUELS, min_rating: int = 4) -> DataFrame:
@@ -215,6 +215,7 @@ def state_trip_ranking(rentals: DataFrame) -> DataFrame:
 
 
 def trips_by_make(rentals: DataFrame) -> DataFrame:
+    """Vehicles, trips and mean rounded rating per make (exact text; NULL is a group)."""
     return rentals.groupBy("make").agg(
         F.count(F.lit(1)).alias("vehicles"),
         F.sum(TRIPS).cast("bigint").alias("trips"),
@@ -223,6 +224,7 @@ def trips_by_make(rentals: DataFrame) -> DataFrame:
 
 
 def rate_by_vehicle_type(rentals: DataFrame) -> DataFrame:
+    """Vehicles and the mean, lowest and highest daily price per vehicle type (NULL prices ignored)."""
     return rentals.groupBy("type").agg(
         F.count(F.lit(1)).alias("vehicles"),
         F.avg("rate_daily").alias("avg_rate"),
@@ -232,6 +234,7 @@ def rate_by_vehicle_type(rentals: DataFrame) -> DataFrame:
 
 
 def daily_rate_by_state(rentals: DataFrame) -> DataFrame:
+    """Vehicles, mean daily price and mean rating per state."""
     return rentals.groupBy("state").agg(
         F.count(F.lit(1)).alias("vehicles"), F.avg("rate_daily").alias("avg_rate"), F.avg("rating").alias("avg_rating")
     )
@@ -247,6 +250,7 @@ def owner_fleet_sizes(rentals: DataFrame) -> DataFrame:
 
 
 def rating_distribution(rentals: DataFrame) -> DataFrame:
+    """Vehicles and trips per rounded rating."""
     return rentals.groupBy("rating").agg(F.count(F.lit(1)).alias("vehicles"), F.sum(TRIPS).cast("bigint").alias("trips"))
 
 
@@ -277,6 +281,7 @@ def state_listing_coverage(states: DataFrame, rentals: DataFrame) -> DataFrame:
 
 
 def vehicle_age_by_fuel(rentals: DataFrame) -> DataFrame:
+    """Vehicles and trips per year of manufacture and fuel type as stored (NULLs form their own groups)."""
     return rentals.groupBy("year", "fuelType").agg(
         F.count(F.lit(1)).alias("vehicles"), F.sum(TRIPS).cast("bigint").alias("trips")
     )
@@ -313,12 +318,14 @@ def missing_fuel_type_imputation(rentals: DataFrame, fuels: Sequence[str] = KNOW
 
 
 def approx_daily_rate_median_by_state(rentals: DataFrame) -> DataFrame:
+    """Exact vehicles and an approximate median daily price per state (rank error about n / 10,000)."""
     return rentals.groupBy("state").agg(
         F.count(F.lit(1)).alias("vehicles"), sketches.approx_median("rate_daily").alias("approx_median_rate")
     )
 
 
 def approx_distinct_owners_by_state(rentals: DataFrame) -> DataFrame:
+    """Exact vehicles and an approximate number of distinct owners per state (about 1% relative error)."""
     return rentals.groupBy("state").agg(
         F.count(F.lit(1)).alias("vehicles"), sketches.approx_distinct("owner_id").alias("approx_owners")
     )

@@ -51,3 +51,13 @@ def test_dimensions_are_broadcast_and_no_python_row_udfs(spark, source):
 def test_aggregations_are_partial_before_the_shuffle(spark, source):
     text = plan(flight_jobs.daily_airport_movements(spark, source))
     assert "HashAggregate" in text and "partial_count" in text
+
+
+def test_date_bounded_reports_prune_months_of_the_partitioned_table(spark, source):
+    from tarmac.plans import flights as fl
+
+    stored = flight_jobs.flight_load_partitioned(spark, source)
+    df = fl.flights_in_period(stored)
+    text = plan(df)
+    assert "PartitionFilters: [" in text and "anho" in text.split("PartitionFilters: [")[1].split("]")[0]
+    assert df.first()[0] == flight_jobs.flights_in_period(spark, source).first()[0]
