@@ -1,7 +1,7 @@
 """Landing: untyped copies of raw extracts, one dataset per source.
 
 Each source is copied as-is (same headers, same strings byte for byte, NULL and
-empty string kept apart, repeats kept) into ``landing_dir/<source>``, replacing
+empty string kept apart, repeats kept) into ``landing_dir/<source>.parquet``, replacing
 the previous copy.  Parquet keeps raw headers with spaces, dots or accents, so
 nothing is renamed on landing.
 """
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 
 def landed_path(landing_dir: str, source: str) -> str:
-    return f"{landing_dir.rstrip('/')}/{source}"
+    """``<landing_dir>/<source>.parquet``: the landing folder doubles as a ``source_dir`` for the jobs."""
+    return f"{landing_dir.rstrip('/')}/{source}.parquet"
 
 
 def land_raw(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: str) -> DataFrame:

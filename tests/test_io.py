@@ -112,3 +112,39 @@ def test_seasonality_export_matches_report(spark, root):
     exported = rows(flight_jobs.seasonality_csv_export(spark, source))
     report = rows(flight_jobs.airport_seasonality(spark, source))
     assert_same_rows(exported, report, "export")
+
+
+def test_published_extracts_land_and_load(spark):
+    from tarmac.jobs import flights as jobs
+    from tarmac.sources.published import land_published
+
+    folder = tempfile.mkdtemp(prefix="tarmac-published-")
+    # Made-up report rows in the published layout; the second file orders its headers differently.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write(
+            "Fecha;Hora UTC;Clase de Vuelo (todos los vuelos);Clasificación Vuelo;Tipo de Movimiento;Aeropuerto;"
+            "Origen / Destino;Aerolinea Nombre;Aeronave;Pasajeros;Calidad dato\n"
+            "01/12/2021;10:05;Regular;Domestico;Despegue;AER;COR;AEROLINEAS ARGENTINAS SA;EMB-ERJ190100IGW;45;DEFINITIVO\n"
+            "02/12/2021;11:00;Regular;Internacional;Despegue;EZE;MIA;OTRA;B-737;100;DEFINITIVO\n"
+        )
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write(
+            "Fecha;Hora UTC;Clase de Vuelo (todos los vuelos);Clasificación Vuelo;Tipo de Movimiento;Aeropuerto;"
+            "Origen / Destino;Aerolinea Nombre;Aeronave;Calidad dato;Pasajeros\n"
+            "03/01/2022;08:00;Regular;Doméstico;Aterrizaje;COR;AER;AEROLINEAS ARGENTINAS SA;A-320;PROVISORIO;12.5\n"
+        )
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as f:
+        f.write("local;oaci;ref;provincia;elev;distancia_ref;inhab;fir\nAER;SABE;Buenos Aires;CIUDAD AUTONOMA DE BUENOS AIRES;5;;NO;SAVF\n")
+    landing = os.path.join(folder, "landing")
+    counts = dict(
+        rows(
+            land_published(
+                spark,
+                {"movements_2021": f"{folder}/a.csv", "movements_2022": f"{folder}/b.csv", "airport_details": f"{folder}/c.csv"},
+                landing,
+            )
+        )
+    )
+    assert counts == {"movements_2021": 2, "movements_2022": 1, "airport_details": 1}
+    loaded = sorted(rows(jobs.flights_in_period(spark, landing)) + rows(jobs.airline_passengers(spark, landing)))
+    assert loaded == [(2,), (57,)]
