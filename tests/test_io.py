@@ -148,3 +148,22 @@ def test_published_extracts_land_and_load(spark):
     assert counts == {"movements_2021": 2, "movements_2022": 1, "airport_details": 1}
     loaded = sorted(rows(jobs.flights_in_period(spark, landing)) + rows(jobs.airline_passengers(spark, landing)))
     assert loaded == [(2,), (57,)]
+
+
+def test_second_refresh_changes_nothing(spark, root):
+    from tarmac.jobs import rentals as rental_jobs
+
+    source = os.path.join(root, "odd")
+    snapshots = []
+    for _ in range(2):
+        counts = sorted(rows(flight_jobs.flights_daily_refresh(spark, source)) + rows(rental_jobs.rentals_daily_refresh(spark, source)))
+        tables = {
+            name: spark.table(name)
+            for name in ("flights.flight_movements", "flights.airport_details", "rentals.car_rental_analytics")
+        }
+        snapshots.append((counts, {name: df.collect() for name, df in tables.items()}))
+    (first_counts, first), (second_counts, second) = snapshots
+    assert first_counts == second_counts
+    for name in first:
+        assert_same_rows([tuple(r) for r in first[name]], [tuple(r) for r in second[name]], name)
+    assert dict(first_counts)["flight_movements"] == spark.table("flights.flight_movements").count()
