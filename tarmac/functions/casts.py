@@ -12,9 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, ASCII digits and an optional fraction: "12", "-12.9", "+7", ".5", "7.".
+# ``\z`` anchors at the very end: Java's ``$`` would also accept a trailing line break.
 # Exponents ("3e1"), thousands or decimal commas ("1,5"), full-width digits and
 # words ("n/d", "NaN") are not plain numbers.
-PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # The day-first format of the movement reports.  The pattern letters demand two
 # digits for day and month, so "1/2/2021" and "2021-02-01" are not accepted.
@@ -70,6 +71,6 @@ def hour_of_day(c: str | Column) -> Column:
     """Hour 0-23 of ``H:mm`` or ``HH:mm`` text with minutes 0-59; NULL otherwise."""
     text = as_column(c)
     hour = F.regexp_extract(text, r"^([0-9]{1,2}):", 1).try_cast("int")
-    minute = F.regexp_extract(text, r":([0-9]{2})$", 1).try_cast("int")
-    well_formed = text.rlike(r"^[0-9]{1,2}:[0-9]{2}$")
+    minute = F.regexp_extract(text, r":([0-9]{2})\z", 1).try_cast("int")
+    well_formed = text.rlike(r"^[0-9]{1,2}:[0-9]{2}\z")
     return F.when(well_formed & (hour <= 23) & (minute <= 59), hour)

@@ -30,7 +30,7 @@ def test_truncated_int_plain_numbers(spark):
 
 
 def test_truncated_int_rejects_other_text(spark):
-    values = ["abc", "", "1e2", "1,5", "1.5, -2.5", "2147483648", "-2147483649", "１２", "n/d", None, "\t7", "99999999999999999999999"]
+    values = ["abc", "", "1e2", "1,5", "1.5, -2.5", "2147483648", "-2147483649", "１２", "n/d", None, "\t7", "99999999999999999999999", "12\n"]
     assert convert(spark, values, truncated_int) == [None] * len(values)
 
 
@@ -70,8 +70,8 @@ def test_day_first_date(spark):
 
 
 def test_hour_of_day(spark):
-    values = ["07:05", "7:05", "23:59", "24:00", "12:60", "7:5", " 7:05", None, "x"]
-    assert convert(spark, values, hour_of_day) == [7, 7, 23, None, None, None, None, None, None]
+    values = ["07:05", "7:05", "23:59", "24:00", "12:60", "7:5", " 7:05", None, "x", "07:05\n"]
+    assert convert(spark, values, hour_of_day) == [7, 7, 23, None, None, None, None, None, None, None]
 
 
 @pytest.mark.parametrize(
