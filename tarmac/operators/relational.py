@@ -18,15 +18,32 @@ from pyspark.sql import functions as F
 
 from tarmac.session import shared_dir
 
-# Dimensions up to this many rows are broadcast to every executor.  The two
-# reference lists of the domains (airfields, US states) hold a few hundred rows
-# and do not grow with the movement or listing volume.
+# A dimension is broadcast to every executor only when it is proven to have at
+# most this many rows and about this many bytes.  The two reference lists of
+# the domains (airfields, US states) hold a few hundred rows, under 2 MB with
+# the state outlines, and do not grow with the movement or listing volume.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, reading no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory size of a row: text and binary by their length, other values 8 bytes."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+        if f.dataType.typeName() in ("string", "binary")
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+
+
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    One job reads no more than ``max_rows + 1`` rows of ``df``.
+    """
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

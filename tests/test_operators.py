@@ -138,3 +138,13 @@ def test_table_spec_checks_headers_and_keeps_unknown_columns(spark):
         assert "b" in str(err)
     else:
         raise AssertionError("missing header was not reported")
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from tarmac.operators.relational import has_at_most
+
+    small = spark.createDataFrame([("a" * 10, 1)] * 5, "s string, n int")
+    assert has_at_most(small, 5)
+    assert not has_at_most(small, 4)
+    assert not has_at_most(small, 5, max_bytes=40)
+    assert has_at_most(spark.createDataFrame([], "s string"), 0)
