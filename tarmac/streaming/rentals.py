@@ -27,7 +27,7 @@ def streaming_rentals_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append each arriving listing, cleaned and joined exactly as the batch load does, to the rental table."""
     path = st.output_path(spark, c.RENTALS_DB, "car_rental_analytics_stream", source_dir)
     st.append_to_files(_rental_stream(spark, source_dir), path, st.checkpoint_path(spark, c.RENTALS_DB, "rentals_load", source_dir))
-    return st.read_files(spark, path, RENTAL_SCHEMA)
+    return st.registered(spark, c.RENTALS_DB, path, RENTAL_SCHEMA)
 
 
 def streaming_fuel_trip_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,4 +37,4 @@ def streaming_fuel_trip_totals(spark: SparkSession, source_dir: str) -> DataFram
     totals = known.groupBy("fuelType").agg(F.sum("renterTripsTaken").cast("bigint").alias("total_rent"))
     path = st.output_path(spark, c.RENTALS_DB, "fuel_trip_totals_stream", source_dir)
     st.replace_totals(totals, path, st.checkpoint_path(spark, c.RENTALS_DB, "fuel_trip_totals", source_dir))
-    return st.read_files(spark, path, FUEL_SCHEMA)
+    return st.registered(spark, c.RENTALS_DB, path, FUEL_SCHEMA)

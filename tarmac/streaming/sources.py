@@ -108,3 +108,36 @@ def read_files(spark: SparkSession, path: str, schema: StructType | str) -> Data
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def registered(
+    spark: SparkSession,
+    database: str,
+    path: str,
+    schema: str,
+    partition_col: str | None = None,
+) -> DataFrame:
+    """Register a stream's output folder as ``database.<folder name>`` and read it.
+
+    The table is external: it points at the folder the stream writes, so it
+    always shows the committed output (the file sink's log is honoured).  With
+    ``partition_col`` (one of the schema's columns, stored as folders) newly
+    written partitions are registered too.  An output that no batch has
+    written yet reads as no rows.
+    """
+    table = path.rstrip("/").rsplit("/", 1)[-1]
+    name = f"`{database}`.`{table}`"
+    try:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{warehouse_dir(spark)}/{database}.db'")
+        if partition_col:
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
+                f"PARTITIONED BY ({partition_col}) LOCATION '{path}'"
+            )
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        else:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{database}.{table}")
+        return spark.table(f"{database}.{table}")
+    except AnalysisException:
+        return read_files(spark, path, schema)
