@@ -101,17 +101,19 @@ def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a report as UTF-8 CSV with one header line, replacing an earlier export.
-
-    A report is small; its sorted partitions are concatenated in order into a
-    single output file, so the file keeps the report's order.  NULL becomes an empty field;
-    fields with a separator, quote or line break are quoted with inner quotes
-    doubled; an empty string is written as ``""`` so it stays distinct from NULL.
+def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write a report as UTF-8 CSV with a header line, replacing an earlier export.
+
+    With ``single_file`` (for reports, which are small) the sorted partitions
+    are concatenated in order into one file, so the file keeps the report's
+    order; otherwise every task writes its own part file in parallel.  NULL
+    becomes an empty field; fields with a separator, quote or line break are
+    quoted with inner quotes doubled; an empty string is written as ``""`` so
+    it stays distinct from NULL.
     """
+    out = df.coalesce(1) if single_file else df
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')
