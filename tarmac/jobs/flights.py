@@ -293,3 +293,7 @@ def route_monthly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def airport_peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return fl.airport_peak_hour(c.flights(spark, source_dir))
+
+
+def flight_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fl.flight_load_audit({name: c.raw(spark, source_dir, name) for name in c.FLIGHT_EXTRACTS})

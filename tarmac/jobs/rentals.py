@@ -212,3 +212,7 @@ def ensure_checks_hold(checks: DataFrame) -> None:
 
 def green_share_by_make(spark: SparkSession, source_dir: str) -> DataFrame:
     return rt.green_share_by_make(c.rentals(spark, source_dir))
+
+
+def owner_fleet_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rt.owner_fleet_by_state(c.rentals(spark, source_dir))

@@ -715,3 +715,24 @@ def airport_peak_hour(flights: DataFrame) -> DataFrame:
         F.col("timed_movements").cast("bigint").alias("timed_movements"),
         (F.col("movements") / F.col("timed_movements")).alias("peak_share"),
     )
+
+
+def flight_load_audit(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Per raw extract: rows read, rows the load keeps, and rows behind each reject reason.
+
+    One pass with conditional counts per extract (the reasons of
+    :func:`load_rejects`): ``not_domestic`` rows are dropped, ``bad_date`` and
+    ``bad_passengers`` count kept rows whose date became NULL or whose
+    passenger count became 0.  ``raw_rows = kept_rows + not_domestic``.
+    """
+    tagged = union_by_name(
+        [df.select(F.lit(name).alias("source"), *[F.col(c) for c in MOVEMENT_HEADERS]) for name, df in extracts.items()]
+    )
+    kept = F.coalesce(is_domestic(), F.lit(False))
+    return tagged.groupBy("source").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        count_if(kept).alias("kept_rows"),
+        count_if(~kept).alias("not_domestic"),
+        count_if(kept & F.col("fecha").isNotNull() & day_first_date("fecha").isNull()).alias("bad_date"),
+        count_if(kept & F.col("pasajeros").isNotNull() & truncated_int("pasajeros").isNull()).alias("bad_passengers"),
+    )
