@@ -43,7 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result as Parquet to this path, replacing it")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tarmac-{args.job}").getOrCreate()
+    # No web UI: the job is a batch step, its progress is in the logs and event log.
+    spark = SparkSession.builder.appName(f"tarmac-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = jobs[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
