@@ -73,16 +73,18 @@ def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_raw(spark, sources, c.landing_dir(spark))
 
 
-def flights_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def flights_daily_refresh(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Daily full reload of the flight domain: land the raw extracts, then replace both tables.
 
     The tables are built from the landed copies, so the load reads exactly what
     was landed.  Every step overwrites, so a rerun after a stop at any point
-    leaves the same two tables as one clean run.
+    leaves the same two tables as one clean run.  When ``source_dir`` already is
+    the landing folder, the extracts are not copied onto themselves.
     """
-    landing = c.landing_dir(spark)
+    landing = (landing_dir or c.landing_dir(spark)).rstrip("/")
     names = (*c.FLIGHT_EXTRACTS, c.AIRPORT_LIST)
-    land_raw(spark, {name: c.raw(spark, source_dir, name) for name in names}, landing)
+    if source_dir.rstrip("/") != landing:
+        land_raw(spark, {name: c.raw(spark, source_dir, name) for name in names}, landing)
     wh = c.flight_warehouse(spark)
     extracts = [read_landed(spark, landing, name) for name in c.FLIGHT_EXTRACTS]
     stored_flights = wh.save_overwrite(fl.clean_flights(extracts), FLIGHT_TABLE)

@@ -35,10 +35,15 @@ def car_rental_analytics_load(spark: SparkSession, source_dir: str) -> DataFrame
     return c.rental_warehouse(spark).save_overwrite(c.rentals(spark, source_dir), RENTAL_TABLE)
 
 
-def rentals_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily full reload of the rental domain: land both raw extracts, then replace the table."""
-    landing = c.landing_dir(spark)
-    land_raw(spark, {name: c.raw(spark, source_dir, name) for name in (c.LISTINGS, c.STATE_LIST)}, landing)
+def rentals_daily_refresh(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Daily full reload of the rental domain: land both raw extracts, then replace the table.
+
+    When ``source_dir`` already is the landing folder, the extracts are not
+    copied onto themselves.
+    """
+    landing = (landing_dir or c.landing_dir(spark)).rstrip("/")
+    if source_dir.rstrip("/") != landing:
+        land_raw(spark, {name: c.raw(spark, source_dir, name) for name in (c.LISTINGS, c.STATE_LIST)}, landing)
     table = rt.rental_analytics(
         rt.clean_vehicles(read_landed(spark, landing, c.LISTINGS)),
         rt.clean_states(read_landed(spark, landing, c.STATE_LIST)),

@@ -167,3 +167,10 @@ def test_second_refresh_changes_nothing(spark, root):
     for name in first:
         assert_same_rows([tuple(r) for r in first[name]], [tuple(r) for r in second[name]], name)
     assert dict(first_counts)["flight_movements"] == spark.table("flights.flight_movements").count()
+
+
+def test_refresh_from_its_own_landing_folder(spark, root):
+    landing = tempfile.mkdtemp(prefix="tarmac-own-landing-")
+    first = dict(rows(flight_jobs.flights_daily_refresh(spark, os.path.join(root, "sf0.001"), landing_dir=landing)))
+    again = dict(rows(flight_jobs.flights_daily_refresh(spark, landing, landing_dir=landing)))
+    assert first == again and first["flight_movements"] > 0
