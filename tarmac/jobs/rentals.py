@@ -221,3 +221,7 @@ def green_share_by_make(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def owner_fleet_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return rt.owner_fleet_by_state(c.rentals(spark, source_dir))
+
+
+def rental_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rt.load_audit(c.raw(spark, source_dir, c.LISTINGS), c.states(spark, source_dir))

@@ -380,3 +380,28 @@ def owner_fleet_by_state(rentals: DataFrame, min_fleet: int = 10) -> DataFrame:
     return totals.withColumn(
         "fleet_trip_share", F.when(F.col("trips") != 0, F.col("fleet_trips") / F.col("trips"))
     )
+
+
+def load_audit(raw_vehicles: DataFrame, states: DataFrame, excluded: Sequence[str] = EXCLUDED_STATES) -> DataFrame:
+    """One row for the listing extract: rows read, rows behind each reject reason, and rows the load keeps.
+
+    Reasons follow :func:`load_rejects` (first reason wins).  Kept rows count
+    listings, so ``raw_rows = kept_listings + unknown_state + unrated +
+    excluded_state``; ``table_rows`` is what the rental table receives, which
+    is larger when a state is listed twice.
+    """
+    codes = states.groupBy(F.col("state").alias("_code")).agg(F.count(F.lit(1)).alias("_matches"))
+    raw = raw_vehicles.select(F.col("location_state").alias("state"), F.col("rating"))
+    marked = raw.join(sized_broadcast(codes), raw["state"] == codes["_code"], "left")
+    unknown = F.col("_code").isNull()
+    unrated = ~unknown & rounded_int("rating").isNull()
+    excluded_state = ~unknown & ~unrated & F.col("state").isin(*excluded)
+    kept = ~unknown & ~unrated & ~excluded_state
+    return marked.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(F.when(unknown, F.lit(1))).alias("unknown_state"),
+        F.count(F.when(unrated, F.lit(1))).alias("unrated"),
+        F.count(F.when(excluded_state, F.lit(1))).alias("excluded_state"),
+        F.count(F.when(kept, F.lit(1))).alias("kept_listings"),
+        F.coalesce(F.sum(F.when(kept, F.col("_matches"))), F.lit(0)).cast("bigint").alias("table_rows"),
+    )
