@@ -40,6 +40,7 @@ def test_csv_readers_keep_text_whole(spark):
     df = read_semicolon_csv(spark, os.path.join(folder, "a.csv"))
     assert df.columns == ["Fecha", "Aeropuerto", "Nota"]
     assert rows(df.orderBy("Fecha")) == [("01/02/2021", "AER", 'uno; "dos"'), ("02/02/2021", None, "x")]
+    # Made-up listing row with a quoted comma.
     with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
         f.write('location.city,rate.daily\n"Austin, TX",45\n')
     assert rows(read_comma_csv(spark, os.path.join(folder, "b.csv"))) == [("Austin, TX", "45")]
@@ -133,6 +134,7 @@ def test_published_extracts_land_and_load(spark):
             "Origen / Destino;Aerolinea Nombre;Aeronave;Calidad dato;Pasajeros\n"
             "03/01/2022;08:00;Regular;Doméstico;Aterrizaje;COR;AER;AEROLINEAS ARGENTINAS SA;A-320;PROVISORIO;12.5\n"
         )
+    # Made-up airfield row.
     with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as f:
         f.write("local;oaci;ref;provincia;elev;distancia_ref;inhab;fir\nAER;SABE;Buenos Aires;CIUDAD AUTONOMA DE BUENOS AIRES;5;;NO;SAVF\n")
     landing = os.path.join(folder, "landing")

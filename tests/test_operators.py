@@ -51,6 +51,7 @@ def test_joins_drop_orphans_and_nulls_and_repeat_on_duplicate_keys(spark):
 
 
 def test_role_playing_join_keeps_same_airport_and_drops_unknown(spark):
+    # Made-up movements: one with the same airport at both ends, one to an unknown code.
     moves = spark.createDataFrame([("AER", "AER", 10), ("AER", "ZZZ", 20)], "a string, b string, p int")
     airports = spark.createDataFrame([("AER", "Buenos Aires")], "code string, ref string")
     out = join_role_playing(

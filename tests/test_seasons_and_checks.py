@@ -39,6 +39,7 @@ def movements(spark, airports_per_shape=4):
 
 
 def test_tourist_flag_names_each_shape(spark):
+    # Made-up airfield row for one of the made-up airports.
     airports = spark.createDataFrame([("S0", "Bariloche", "RIO NEGRO")], "aeropuerto string, ref string, provincia string")
     got = {r["aeropuerto"]: r for r in seasons.tourist_airport_flag(movements(spark), airports).collect()}
     for code, row in got.items():
@@ -67,6 +68,7 @@ def test_seasonality_index_averages_one(spark):
 
 
 def test_consistency_guard_fails_when_the_airline_is_outside_the_top_ten(spark):
+    # Made-up movements and listings: eleven airlines carry more than the main one.
     rows = [(dt.date(2021, 5, 1), None, None, "Doméstico", "Despegue", "AER", "EZE", f"AIRLINE {i}", "A1", 1000 + i) for i in range(11)]
     rows.append((dt.date(2021, 5, 1), None, None, "Doméstico", "Despegue", "AER", "EZE", fl.MAIN_AIRLINE, "A1", 5))
     flights = spark.createDataFrame(rows, FLIGHT_SCHEMA)
