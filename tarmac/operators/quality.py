@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.text import folded_name, squeeze_upper, strip_accents
+from tarmac.functions.text import squeeze_upper, strip_accents
 from tarmac.operators.relational import sized_broadcast
 
 
@@ -91,7 +91,6 @@ def unmatched_keys(
 
 __all__ = [
     "column_profile",
-    "folded_name",
     "profile_tables",
     "repeated_rows",
     "spelling_variants",
