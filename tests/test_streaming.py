@@ -85,3 +85,32 @@ def test_stream_progress_survives_a_new_application_checkpoint_folder(spark, roo
     after = rows(flight_streams.streaming_flight_append(spark, folder))
     assert_same_rows(after, rows(flight_jobs.flight_movements_load(spark, folder)), "resumed stream")
     assert len(after) > len(first)
+
+
+def test_dedup_combines_copies_before_the_shuffle(spark, root):
+    import io
+    from contextlib import redirect_stdout
+
+    from tarmac.plans import flights as fl
+    from tarmac.streaming.flights import first_sightings
+    from tarmac.streaming.sources import raw_stream
+
+    folder = staged_source(root, ["movements_2021"])
+    arrive(root, folder, "movements_2021", "sf0.001", "a")
+    sightings = first_sightings(raw_stream(spark, folder, "movements_2021", fl.MOVEMENT_HEADERS), fl.MOVEMENT_HEADERS)
+    query = (
+        sightings.writeStream.outputMode("update")
+        .format("memory")
+        .queryName("dedup_plan_check")
+        .option("checkpointLocation", tempfile.mkdtemp(prefix="tarmac-plan-ckpt-"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    buffer = io.StringIO()
+    with redirect_stdout(buffer):
+        query.explain()
+    text = buffer.getvalue()
+    # A partial aggregate below the exchange, then the state store merge above it.
+    assert "partial_first" in text and "partial_min" in text
+    assert text.index("StateStoreSave") < text.index("Exchange") < text.index("partial_min")
