@@ -85,3 +85,18 @@ def test_consistency_check_holds_on_the_tables(spark, root):
     rows = rental_jobs.report_consistency_check(spark, os.path.join(root, "odd")).collect()
     assert {r["check_name"] for r in rows} == {"airline_in_top_airlines", "green_within_fuel_totals"}
     assert all(r["holds"] for r in rows)
+
+
+def test_load_audits_agree_with_the_loads(spark, root):
+    from tarmac.jobs import common as c
+    from tarmac.jobs import flights as flight_jobs
+
+    source = os.path.join(root, "odd")
+    audit = flight_jobs.flight_load_audit(spark, source).collect()
+    assert sum(r["kept_rows"] for r in audit) == c.flights(spark, source).count()
+    assert all(r["raw_rows"] == r["kept_rows"] + r["not_domestic"] for r in audit)
+    rental = rental_jobs.rental_load_audit(spark, source).first()
+    assert rental["table_rows"] == c.rentals(spark, source).count()
+    assert rental["raw_rows"] == rental["unknown_state"] + rental["unrated"] + rental["excluded_state"] + rental["kept_listings"]
+    rejects = rental_jobs.rental_load_rejects(spark, source).count()
+    assert rejects == rental["raw_rows"] - rental["kept_listings"]
