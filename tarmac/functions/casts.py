@@ -39,10 +39,9 @@ def truncated_int(c: str | Column) -> Column:
     (``"2147483648"`` -> NULL, ``"-12.9"`` -> -12, ``".5"`` -> 0).
     """
     text = F.trim(as_column(c))
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(text.rlike(PLAIN_NUMBER), whole.try_cast("bigint").try_cast("int"))
+    whole = F.substring_index(text, ".", 1)
+    number = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    return F.when(text.rlike(PLAIN_NUMBER), number.try_cast("bigint").try_cast("int"))
 
 
 def plain_float(c: str | Column) -> Column:

@@ -13,7 +13,7 @@ from tarmac.plans import flights as fl
 from tarmac.plans import rentals as rt
 from tarmac.plans import seasons
 from tarmac.sources.landing import land_raw, read_landed
-from tarmac.sources.raw import header_report
+from tarmac.sources.raw import header_report, require_headers
 from tarmac.sources.warehouse import export_csv, read_csv_export
 
 FLIGHT_TABLE = "flight_movements"
@@ -55,9 +55,14 @@ def flight_table_day_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = c.flight_warehouse(spark)
     older = fl.clean_flights([c.raw(spark, source_dir, c.FLIGHT_EXTRACTS[0])])
-    newer = fl.clean_flights([c.raw(spark, source_dir, c.FLIGHT_EXTRACTS[1])])
     wh.save_overwrite(older, DAILY_TABLE, partition_by=["fecha"])
-    merged = wh.replace_partitions(newer.select(*[col for col in fl.FLIGHT_COLUMNS if col != "fecha"], "fecha"), DAILY_TABLE, ["fecha"])
+    return merge_flight_days(spark, c.raw(spark, source_dir, c.FLIGHT_EXTRACTS[1]))
+
+
+def merge_flight_days(spark: SparkSession, extract: DataFrame) -> DataFrame:
+    """Merge a raw movement extract into the stored daily table: it replaces the days it contains, and no others."""
+    newer = fl.clean_flights([extract])
+    merged = c.flight_warehouse(spark).replace_partitions(newer.select(*[col for col in fl.FLIGHT_COLUMNS if col != "fecha"], "fecha"), DAILY_TABLE, ["fecha"])
     return merged.select(*fl.FLIGHT_COLUMNS)
 
 
@@ -81,13 +86,15 @@ def flights_daily_refresh(spark: SparkSession, source_dir: str, landing_dir: str
 
     The tables are built from the landed copies, so the load reads exactly what
     was landed.  Every step overwrites, so a rerun after a stop at any point
-    leaves the same two tables as one clean run.  When ``source_dir`` already is
-    the landing folder, the extracts are not copied onto themselves.
+    leaves the same two tables as one clean run.  The headers of all extracts are
+    checked before anything is written.
     """
     landing = (landing_dir or c.landing_dir(spark)).rstrip("/")
     names = (*c.FLIGHT_EXTRACTS, c.AIRPORT_LIST)
-    if source_dir.rstrip("/") != landing:
-        land_raw(spark, {name: c.raw(spark, source_dir, name) for name in names}, landing)
+    sources = {name: c.raw(spark, source_dir, name) for name in names}
+    for name, df in sources.items():
+        require_headers(df, fl.AIRPORT_HEADERS if name == c.AIRPORT_LIST else fl.MOVEMENT_HEADERS, name)
+    land_raw(spark, sources, landing)
     wh = c.flight_warehouse(spark)
     extracts = [read_landed(spark, landing, name) for name in c.FLIGHT_EXTRACTS]
     stored_flights = wh.save_overwrite(fl.clean_flights(extracts), FLIGHT_TABLE)

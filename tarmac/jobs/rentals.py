@@ -10,6 +10,7 @@ from tarmac.plans import flights as fl
 from tarmac.plans import rentals as rt
 from tarmac.session import shared_dir
 from tarmac.sources.landing import land_raw, read_landed
+from tarmac.sources.raw import require_headers
 
 RENTAL_TABLE = "car_rental_analytics"
 REJECTS_TABLE = "rental_load_rejects"
@@ -38,12 +39,13 @@ def car_rental_analytics_load(spark: SparkSession, source_dir: str) -> DataFrame
 def rentals_daily_refresh(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Daily full reload of the rental domain: land both raw extracts, then replace the table.
 
-    When ``source_dir`` already is the landing folder, the extracts are not
-    copied onto themselves.
+    The headers of both extracts are checked before anything is written.
     """
     landing = (landing_dir or c.landing_dir(spark)).rstrip("/")
-    if source_dir.rstrip("/") != landing:
-        land_raw(spark, {name: c.raw(spark, source_dir, name) for name in (c.LISTINGS, c.STATE_LIST)}, landing)
+    sources = {name: c.raw(spark, source_dir, name) for name in (c.LISTINGS, c.STATE_LIST)}
+    require_headers(sources[c.LISTINGS], rt.VEHICLE_HEADERS, c.LISTINGS)
+    require_headers(sources[c.STATE_LIST], rt.STATE_HEADERS, c.STATE_LIST)
+    land_raw(spark, sources, landing)
     table = rt.rental_analytics(
         rt.clean_vehicles(read_landed(spark, landing, c.LISTINGS)),
         rt.clean_states(read_landed(spark, landing, c.STATE_LIST)),

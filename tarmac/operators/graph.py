@@ -9,6 +9,8 @@ lets a lost executor's work be re-read instead of recomputed from the raw input.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def directed_edges(df: DataFrame, src: str, dst: str, drop_self_loops: bool = Tr
     return edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
 
 
-def shortest_hops(spark: SparkSession, edges: DataFrame, source: str, max_iterations: int = 10_000) -> DataFrame:
+def shortest_hops(spark: SparkSession, edges: DataFrame, source: str) -> DataFrame:
     """Breadth-first search: fewest edges from ``source`` to every reachable node.
 
     ``edges`` has columns ``src`` and ``dst``.  Returns ``node, hops`` with the
@@ -37,7 +39,7 @@ def shortest_hops(spark: SparkSession, edges: DataFrame, source: str, max_iterat
     edges = _materialise(edges.select("src", "dst").distinct())
     reached = _materialise(spark.createDataFrame([(source, 0)], "node string, hops int"))
     frontier = reached
-    for depth in range(1, max_iterations + 1):
+    for depth in count(1):
         step = (
             frontier.join(edges, frontier["node"] == edges["src"])
             .select(edges["dst"].alias("node"))
@@ -88,7 +90,6 @@ def pagerank(
     weighted_edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_iterations: int = 500,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
@@ -110,7 +111,7 @@ def pagerank(
     has_out = _materialise(out_weight.select(F.col("src").alias("node")))
     ranks = _materialise(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.join(has_out, "node", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         inflow = (
             transitions.join(ranks, transitions["src"] == ranks["node"])
             .groupBy(transitions["dst"].alias("node"))

@@ -41,6 +41,8 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         ).alias("cell")
     ).select("cell.column_name", "cell.value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    none = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, n long")
+    per_value = per_value.unionByName(none)  # so that an empty table has its columns too
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),

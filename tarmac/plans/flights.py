@@ -112,12 +112,11 @@ def is_domestic(c: str = "clasificacion_vuelo"):
 
 
 def raw_movements(extracts: Sequence[DataFrame]) -> DataFrame:
-    """Both yearly extracts aligned by header name, after checking their headers."""
+    """The needed columns of all extracts, aligned by header name, after checking their headers."""
     aligned = []
     for i, df in enumerate(extracts):
         require_headers(df, MOVEMENT_HEADERS, f"movement extract {i + 1}")
-        extra = [F.col(f"`{c}`") for c in df.columns if c not in MOVEMENT_HEADERS]
-        aligned.append(df.select(*[F.col(c) for c in MOVEMENT_HEADERS], *extra))
+        aligned.append(df.select(*MOVEMENT_HEADERS))
     return union_by_name(aligned)
 
 
@@ -729,10 +728,12 @@ def flight_load_audit(extracts: dict[str, DataFrame]) -> DataFrame:
         [df.select(F.lit(name).alias("source"), *[F.col(c) for c in MOVEMENT_HEADERS]) for name, df in extracts.items()]
     )
     kept = F.coalesce(is_domestic(), F.lit(False))
-    return tagged.groupBy("source").agg(
+    counts = tagged.groupBy("source").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         count_if(kept).alias("kept_rows"),
         count_if(~kept).alias("not_domestic"),
         count_if(kept & F.col("fecha").isNotNull() & day_first_date("fecha").isNull()).alias("bad_date"),
         count_if(kept & F.col("pasajeros").isNotNull() & truncated_int("pasajeros").isNull()).alias("bad_passengers"),
     )
+    names = counts.sparkSession.createDataFrame([(name,) for name in extracts], "source string")
+    return names.join(counts, "source", "left").na.fill(0)  # an empty extract has its row of zeros

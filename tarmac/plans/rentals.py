@@ -355,20 +355,15 @@ def owner_fleet_by_state(rentals: DataFrame, min_fleet: int = 10) -> DataFrame:
     """Professional fleets per state: owners listing at least ``min_fleet`` vehicles overall.
 
     Listings are counted per (state, owner) first; each owner's fleet size is
-    the sum over states, joined back on the owner (both sides aggregated, one
-    row per owner or per owner and state).  Per state: distinct owners, fleet
+    the sum over its states (a window over one row per owner and state).  Per state: distinct owners, fleet
     owners, vehicles and trips in total and in fleets, and the fleets' share of
     the trips.  A NULL owner is no owner.
     """
     per_owner_state = rentals.groupBy("state", "owner_id").agg(
         F.count(F.lit(1)).alias("vehicles"), F.sum(TRIPS).alias("trips")
     )
-    fleet_size = per_owner_state.where(F.col("owner_id").isNotNull()).groupBy("owner_id").agg(
-        F.sum("vehicles").alias("fleet_size")
-    )
-    flagged = per_owner_state.join(fleet_size, "owner_id", "left").withColumn(
-        "_fleet", F.coalesce(F.col("fleet_size") >= F.lit(min_fleet), F.lit(False))
-    )
+    fleet_size = F.sum("vehicles").over(Window.partitionBy("owner_id"))
+    flagged = per_owner_state.withColumn("_fleet", F.col("owner_id").isNotNull() & (fleet_size >= F.lit(min_fleet)))
     totals = flagged.groupBy("state").agg(
         F.count("owner_id").alias("owners"),
         F.count(F.when(F.col("_fleet"), F.lit(1))).alias("fleet_owners"),

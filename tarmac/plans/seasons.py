@@ -12,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.relational import checkpointed
 from tarmac.operators import seasonal
 from tarmac.operators.relational import sized_broadcast
 
@@ -50,7 +51,7 @@ def airport_season_clusters(flights: DataFrame, year: int = 2021, k: int = 3, se
     ``season`` (the cluster's name), its own ``summer_index`` and
     ``winter_index``, and passengers in ``year``.
     """
-    shares = _shares(flights, year)
+    shares = checkpointed(_shares(flights, year))  # one row per airport, read three times
     features = VectorAssembler(inputCols=[f"share_{m:02d}" for m in seasonal.MONTHS], outputCol="features")
     data = features.transform(shares)
     n = data.count()

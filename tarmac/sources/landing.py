@@ -8,11 +8,14 @@ nothing is renamed on landing.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.session import qualified
+
 
 def landed_path(landing_dir: str, source: str) -> str:
     """``<landing_dir>/<source>.parquet``: the landing folder doubles as a ``source_dir`` for the jobs."""
@@ -25,8 +28,11 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: st
     The overwrite commits through Spark's output committer, so a rerun after a
     stopped run leaves exactly one complete copy per source.  Counts are read
     back from the landed copies, which proves each copy is complete and readable.
+    A source that is read from its own landed copy stays as it is.
     """
     for source, df in sources.items():
+        if _reads_from(spark, df, landed_path(landing_dir, source)):
+            continue
         df.write.mode("overwrite").parquet(landed_path(landing_dir, source))
     counts = [
         read_landed(spark, landing_dir, source).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -37,5 +43,12 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: st
     return reduce(DataFrame.unionByName, counts)
 
 
+def _reads_from(spark: SparkSession, df: DataFrame, path: str) -> bool:
+    """Whether any file behind ``df`` lies in ``path``: overwriting it would delete the source."""
+    target = qualified(spark, path)
+    files = (re.sub("^file:/+", "file:/", f) for f in df.inputFiles())
+    return any(f == target or f.startswith(f"{target}/") for f in files)
+
+
 def read_landed(spark: SparkSession, landing_dir: str, source: str) -> DataFrame:
     return spark.read.parquet(landed_path(landing_dir, source))

@@ -19,12 +19,14 @@ resumes from its checkpoint.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarmac.session import warehouse_dir
+from tarmac.session import qualified, warehouse_dir
 from tarmac.sources.raw import MissingHeadersError
 
 
@@ -42,6 +44,8 @@ def raw_stream(
     the first batch.
     """
     base = source_dir.rstrip("/")
+    if qualified(spark, base) == qualified(spark, f"{warehouse_dir(spark)}/landing"):
+        raise ValueError("the landing area replaces its files, so a stream would read rows again; give a folder that only gains files")
     schema = StructType.fromJson(spark.read.parquet(f"{base}/{name}.parquet").schema.jsonValue())
     missing = [h for h in required if h not in schema.fieldNames()]
     if missing:
@@ -102,11 +106,30 @@ def replace_totals(df: DataFrame, path: str, checkpoint: str) -> None:
     )
 
 
+#: Errors that say that no batch has written the output yet.
+_NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk (RocksDB) rather than in the executors' memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def read_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a sink's output; an output no batch has written yet reads as no rows."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in _NOT_WRITTEN:
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -139,5 +162,7 @@ def registered(
             spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
         spark.catalog.refreshTable(f"{database}.{table}")
         return spark.table(f"{database}.{table}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if (error.getCondition() or "").split(".")[0] not in _NOT_WRITTEN:
+            raise
         return read_files(spark, path, schema)
