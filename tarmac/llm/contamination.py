@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.words import blocks, powers, words
@@ -130,8 +130,8 @@ def _benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_by
         yield SeedIndex(rows.column("id").to_pylist(), rows.column("text").to_pylist())
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with one more column, ``benchmark_overlaps``: the benchmark passages found in each text.
+def overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> Column:
+    """Column of the benchmark passages found in each text of ``docs``.
 
     Each overlap has ``item_id, first_word, n_words, n_same``: where it begins in the text (in words from 0), its
     length and how many words agree.  It counts if at least 13 words, or four fifths of a shorter item, agree in a
@@ -141,4 +141,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     context = docs.sparkSession.sparkContext
     text = F.col(f"`{text_col}`").cast("string")
     parts = [F.arrow_udf(_search(context.broadcast(index)), _FOUND)(text) for index in _benchmark_blocks(benchmark, item_id_col, item_text_col, block_bytes)]
-    return docs.withColumn("benchmark_overlaps", reduce(F.concat, parts) if len(parts) > 1 else parts[0])
+    return reduce(F.concat, parts) if len(parts) > 1 else parts[0]
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """``docs`` with :func:`overlaps` as column ``benchmark_overlaps``, in place of any column of this name."""
+    return docs.withColumn("benchmark_overlaps", overlaps(docs, benchmark, **options))
