@@ -2,6 +2,10 @@
 
 Each stage gets what the stage before it kept, written as Parquet and read again, and returns the columns of
 ``documents``; the last returns the packed pieces.  Run all of it with :func:`run`.
+
+Documents are told apart by ``doc_id``.  Rows without one go in the first stage; rows that share one are judged
+together, and stay if any of them passes.  Null texts count as empty and fail the quality rules.  An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.contamination import contaminated
+from tarmac.llm.contamination import overlaps
 from tarmac.llm.jobs import TOXIC
 from tarmac.llm.near_duplicates import near_duplicate_classes
 from tarmac.llm.packing import pack_documents
@@ -22,10 +26,11 @@ from tarmac.session import shared_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the boilerplate lines of their host."""
-    verdicts = judge_quality(docs).where("kept").select(F.col("doc_id").alias("id"), "boilerplate").groupBy("id").agg(F.first("boilerplate").alias("boilerplate"))
-    kept = docs.join(verdicts, docs["doc_id"] == F.col("id"))
-    text = without_lines(docs["text"], F.col("boilerplate"))
-    return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    verdicts = judge_quality(docs).where("kept").groupBy("doc_id").agg(F.first("boilerplate").alias("boilerplate"))
+    kept = docs.alias("d").join(verdicts.alias("v"), F.col("d.doc_id") == F.col("v.doc_id"))
+    text = without_lines(F.col("d.text"), F.col("v.boilerplate"))
+    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*(changed.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns))
 
 
 def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return contaminated(docs, benchmark).where(F.size("benchmark_overlaps") == 0).select(*docs.columns)
+    return docs.where(F.size(overlaps(docs, benchmark)) == 0)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
