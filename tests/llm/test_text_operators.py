@@ -96,6 +96,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert docs.select(toxicity.toxicity("text", docs, labels.limit(0))).distinct().count() == 1
 
 
+def test_texts_that_only_resemble_their_origin_are_one_class(spark):
+    # made up: two separate words are changed per copy, which leaves 0.84 to the origin and 0.70 between copies
+    rng = np.random.default_rng(3)
+    origin = _random_text(rng, 120).split()
+    texts = []
+    for i in range(40):
+        copy = list(origin)
+        for at in rng.choice(20, 2, replace=False) * 6:
+            copy[at + 2] = f"changed{i}"
+        texts.append(" ".join(copy))
+    found = near_duplicate_classes(_docs(spark, [*texts, " ".join(origin)]))
+    assert found.select("class_id", "class_size").distinct().collect() == [(0, 41)]
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     texts = [*ODD]
