@@ -19,7 +19,7 @@ from tarmac.functions.casts import plain_float, rounded_int, truncated_int
 from tarmac.operators import sketches
 from tarmac.operators.cleaning import TableSpec
 from tarmac.operators.quality import repeated_rows, unmatched_keys
-from tarmac.operators.relational import sized_broadcast, sum_if, top_k, bottom_k
+from tarmac.operators.relational import bottom_k, checkpointed, sized_broadcast, sum_if, top_k
 
 # Raw listing headers and their clean names, in raw order.
 VEHICLE_RENAMES = {
@@ -293,12 +293,12 @@ def missing_fuel_type_imputation(rentals: DataFrame, fuels: Sequence[str] = KNOW
     The prediction is the most frequent known fuel among vehicles of the same
     make and model, else of the same make, else NULL; frequency ties go to the
     alphabetically smaller fuel.  Training counts are aggregated per
-    (make, model, fuel) before any ranking, so the windows see one row per
-    fuel and model, never the listings themselves.
+    (make, model, fuel) once and kept, so both rankings read one row per fuel
+    and model, never the listings themselves.
     """
     fuel = F.col("fuelType")
     training = rentals.where(fuel.isin(*fuels))
-    by_model = training.groupBy("make", "model", "fuelType").agg(F.count(F.lit(1)).alias("n"))
+    by_model = checkpointed(training.groupBy("make", "model", "fuelType").agg(F.count(F.lit(1)).alias("n")))
     by_make = by_model.groupBy("make", "fuelType").agg(F.sum("n").alias("n"))
 
     def best(counts: DataFrame, keys: list[str], out: str) -> DataFrame:
