@@ -60,57 +60,3 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     ``withColumnRenamed`` calls.
     """
     return df.toDF(*[mapping.get(c, c) for c in df.columns])
-
-
-def rename_dotted_columns(df: DataFrame, strip_prefixes: Sequence[str] = ("location.", "vehicle.")) -> DataFrame:
-    """Strip the given prefixes, then turn remaining dots into ``_`` (``owner.id`` -> ``owner_id``)."""
-
-    def clean(name: str) -> str:
-        for prefix in strip_prefixes:
-            if name.startswith(prefix):
-                name = name[len(prefix):]
-                break
-        return name.replace(".", "_")
-
-    return df.toDF(*[clean(c) for c in df.columns])
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove columns; names that are absent are ignored."""
-    return df.drop(*cols)
-
-
-def select_alias(df: DataFrame, exprs: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Pick columns (``"*"`` for all), optionally under new names (``{source: alias}``)."""
-    if isinstance(exprs, Mapping):
-        return df.select([F.col(f"`{s}`").alias(a) for s, a in exprs.items()])
-    return df.select(*[c if c == "*" else F.col(f"`{c}`") for c in exprs])
-
-
-def cast_columns(df: DataFrame, cols: Sequence[str], converter: Converter) -> DataFrame:
-    """Convert the named text columns with a tolerant converter from :mod:`tarmac.functions`."""
-    return df.withColumns({c: converter(F.col(f"`{c}`")) for c in cols})
-
-
-def recode_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
-    """Replace exact values (``Domestico`` -> ``Doméstico``); every other value passes through."""
-    value = F.col(f"`{col}`")
-    expr = value
-    for old, new in mapping.items():
-        expr = F.when(value == F.lit(old), F.lit(new)).otherwise(expr)
-    return df.withColumn(col, expr)
-
-
-def fill_nulls(df: DataFrame, value: object, cols: Sequence[str]) -> DataFrame:
-    """NULL -> ``value`` in the named columns (run after the cast, so bad text is filled too)."""
-    return df.withColumns({c: F.coalesce(F.col(f"`{c}`"), F.lit(value)) for c in cols})
-
-
-def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where any of ``cols`` is NULL."""
-    return df.dropna(subset=list(cols))
-
-
-def lower_case(df: DataFrame, col: str) -> DataFrame:
-    """Lower-case one text column; NULL stays NULL, spaces are kept."""
-    return df.withColumn(col, F.lower(F.col(f"`{col}`")))

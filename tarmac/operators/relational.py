@@ -88,79 +88,6 @@ def filter_date_range(
     return df.where(condition)
 
 
-def filter_equals(df: DataFrame, col: str, value: object) -> DataFrame:
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_not_equals(df: DataFrame, col: str, value: object) -> DataFrame:
-    """Exclude one value; a NULL value is dropped as well, as in SQL."""
-    return df.where(F.col(col) != F.lit(value))
-
-
-def filter_at_least(df: DataFrame, col: str, n: object) -> DataFrame:
-    return df.where(F.col(col) >= F.lit(n))
-
-
-def filter_any_of(df: DataFrame, col: str, values: Sequence[object]) -> DataFrame:
-    return df.where(F.col(col).isin(list(values)))
-
-
-def filter_none_of(df: DataFrame, col: str, values: Sequence[object]) -> DataFrame:
-    """Exclude every listed value; NULL drops as well."""
-    return df.where(~F.col(col).isin(list(values)))
-
-
-def filter_placeholder(df: DataFrame, col: str, placeholders: Sequence[str] = ("0", "")) -> DataFrame:
-    """Drop NULL and "no name" markers such as ``'0'`` or ``''``."""
-    c = F.col(col)
-    return df.where(c.isNotNull() & ~c.isin(list(placeholders)))
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Equi-join a fact to a dimension on ``fact_key = dim_key``; the dimension key is not repeated.
-
-    Unmatched and NULL keys drop in an inner join; a key listed twice in the
-    dimension repeats the fact row once per match.
-    """
-    side = sized_broadcast(dim, max_rows)
-    return fact.join(side, fact[fact_key] == side[dim_key], how).drop(side[dim_key])
-
-
-def join_with_predicate(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    predicate: Column,
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Inner equi-join on ``key`` whose condition also tests fact columns (e.g. take-offs only).
-
-    For an inner join a condition on the fact alone equals a filter before the
-    join, which is how it is applied, so Catalyst can push it into the scan.
-    """
-    return fact.where(predicate).join(sized_broadcast(dim, max_rows), key, "inner")
-
-
-def join_using(left: DataFrame, right: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Inner equi-join on a shared column name; the key appears once, first."""
-    return left.join(sized_broadcast(right, max_rows), key, "inner")
-
-
-def join_semi(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` occurs in ``keys`` (uncorrelated ``IN (SELECT ...)``).
-
-    A key present twice in ``keys`` still yields the row once.
-    """
-    return df.join(keys.select(key), key, "left_semi")
-
-
 def join_role_playing(
     fact: DataFrame,
     dim: DataFrame,
@@ -195,26 +122,6 @@ def bottom_k(df: DataFrame, measure: str, k: int, tie_keys: Sequence[str]) -> Da
     return df.orderBy(*order).limit(k)
 
 
-def limit_rows(df: DataFrame, n: int, order_keys: Sequence[str] | None = None) -> DataFrame:
-    """The first ``n`` rows under a total order (every column when none is given), NULLs first."""
-    keys = list(order_keys) if order_keys else df.columns
-    return df.orderBy(*[F.asc_nulls_first(f"`{c}`") for c in keys]).limit(n)
-
-
-def sort_desc(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.orderBy(*[F.desc(c) for c in keys])
-
-
-def sort_asc(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.orderBy(*[F.asc_nulls_first(c) for c in keys])
-
-
-def group_by_month(df: DataFrame, keys: Sequence[str], date_col: str, measure: str, out: str) -> DataFrame:
-    """Sum ``measure`` by keys, calendar year (``anho``) and month (``mes``); empty months get no row."""
-    d = F.col(date_col)
-    return df.groupBy(*keys, F.year(d).alias("anho"), F.month(d).alias("mes")).agg(F.sum(measure).alias(out))
-
-
 def count_if(condition: Column) -> Column:
     """Number of rows where ``condition`` is true (NULL counts as false)."""
     return F.count(F.when(condition, F.lit(1)))

@@ -292,7 +292,7 @@ def airport_seasonality(flights: DataFrame, airports: DataFrame, excluded: Seque
     return (
         report.groupBy("aeropuerto", "ciudad", "anho", "mes")
         .agg(F.sum("pasajeros").cast("bigint").alias("pasajeros"))
-        .orderBy(F.asc_nulls_first("aeropuerto"), F.asc_nulls_first("anho"), F.asc_nulls_first("mes"))
+        .orderBy(*(F.asc_nulls_first(c) for c in ("aeropuerto", "anho", "mes", "ciudad")))
     )
 
 

@@ -8,30 +8,12 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import (
     TableSpec,
-    drop_columns,
-    drop_null_rows,
-    fill_nulls,
-    lower_case,
-    recode_values,
     rename_columns,
-    rename_dotted_columns,
-    select_alias,
 )
 from tarmac.operators.relational import (
     bottom_k,
-    filter_any_of,
-    filter_at_least,
     filter_date_range,
-    filter_equals,
-    filter_none_of,
-    filter_not_equals,
-    filter_placeholder,
-    group_by_month,
-    join_dimension,
     join_role_playing,
-    join_semi,
-    join_using,
-    limit_rows,
     top_k,
 )
 from tarmac.sources.raw import MissingHeadersError
@@ -41,15 +23,6 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_joins_drop_orphans_and_nulls_and_repeat_on_duplicate_keys(spark):
-    fact = spark.createDataFrame([("A", 1), ("B", 2), ("Z", 3), (None, 4)], "k string, v int")
-    dim = spark.createDataFrame([("A", "a1"), ("B", "b1"), ("B", "b2")], "k string, name string")
-    assert rows(join_using(fact, dim, "k")) == [("A", 1, "a1"), ("B", 2, "b1"), ("B", 2, "b2")]
-    dim2 = dim.withColumnRenamed("k", "code")
-    assert rows(join_dimension(fact, dim2, "k", "code")) == [("A", 1, "a1"), ("B", 2, "b1"), ("B", 2, "b2")]
-    assert rows(join_semi(fact, dim, "k")) == [("A", 1), ("B", 2)]
-
-
 def test_role_playing_join_keeps_same_airport_and_drops_unknown(spark):
     # Made-up movements: one with the same airport at both ends, one to an unknown code.
     moves = spark.createDataFrame([("AER", "AER", 10), ("AER", "ZZZ", 20)], "a string, b string, p int")
@@ -75,19 +48,6 @@ def test_top_and_bottom_k_break_ties_and_place_nulls(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 7), ("d", None), (None, 5)], "k string, m int")
     assert [tuple(r) for r in top_k(df, "m", 3, ["k"]).collect()] == [("c", 7), (None, 5), ("a", 5)]
     assert [tuple(r) for r in bottom_k(df, "m", 2, ["k"]).collect()] == [("d", None), (None, 5)]
-    assert [tuple(r) for r in limit_rows(df, 2).collect()] == [(None, 5), ("a", 5)]
-
-
-def test_filters(spark):
-    states = spark.createDataFrame([("TX",), ("tx",), (None,), ("CA",)], "s string")
-    assert rows(filter_not_equals(states, "s", "TX")) == [("CA",), ("tx",)]
-    assert rows(filter_equals(states, "s", "TX")) == [("TX",)]
-    assert rows(filter_any_of(states, "s", ["CA", "tx"])) == [("CA",), ("tx",)]
-    assert rows(filter_none_of(states, "s", ["CA", "tx"])) == [("TX",)]
-    names = spark.createDataFrame([("0",), ("",), (None,), ("A320",)], "n string")
-    assert rows(filter_placeholder(names, "n")) == [("A320",)]
-    nums = spark.createDataFrame([(3,), (4,), (None,)], "n int")
-    assert rows(filter_at_least(nums, "n", 4)) == [(4,)]
 
 
 def test_date_range_keeps_both_bounds_only(spark):
@@ -96,28 +56,9 @@ def test_date_range_keeps_both_bounds_only(spark):
     assert rows(filter_date_range(df, "d", "2021-12-01", "2022-01-31")) == [(dt.date(2021, 12, 1),), (dt.date(2022, 1, 31),)]
 
 
-def test_group_by_month(spark):
-    df = spark.createDataFrame(
-        [("A", dt.date(2021, 1, 5), 1), ("A", dt.date(2021, 1, 9), 2), ("A", None, 4)], "k string, d date, v int"
-    )
-    assert rows(group_by_month(df, ["k"], "d", "v", "total")) == [("A", 2021, 1, 3), ("A", None, None, 4)]
-
-
-def test_renames_and_cleaning_steps(spark):
+def test_renames_apply_at_once(spark):
     df = spark.createDataFrame([("1", "2", "x")], "`a b` string, `c` string, `location.city` string")
     assert rename_columns(df, {"a b": "c", "c": "a b", "absent": "z"}).columns == ["c", "a b", "location.city"]
-    dotted = spark.createDataFrame([("x", "1", "m")], "`location.city` string, `owner.id` string, `vehicle.make` string")
-    assert rename_dotted_columns(dotted).columns == ["city", "owner_id", "make"]
-    assert drop_columns(df, ["c", "absent"]).columns == ["a b", "location.city"]
-    assert select_alias(df, {"a b": "ab"}).columns == ["ab"]
-    kinds = spark.createDataFrame([("Domestico",), ("Doméstico",), ("domestico",), (None,)], "k string")
-    assert rows(recode_values(kinds, "k", {"Domestico": "Doméstico"})) == [
-        ("Doméstico",), ("Doméstico",), ("domestico",), (None,)
-    ]
-    vals = spark.createDataFrame([(None, "Gas "), (2, None)], "n int, f string")
-    assert rows(fill_nulls(vals, 0, ["n"])) == [(0, "Gas "), (2, None)]
-    assert rows(drop_null_rows(vals, ["n"])) == [(2, None)]
-    assert rows(lower_case(vals, "f")) == [(2, None), (None, "gas ")]
 
 
 def test_table_spec_checks_headers_and_keeps_unknown_columns(spark):
