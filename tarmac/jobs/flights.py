@@ -111,7 +111,7 @@ def seasonality_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the seasonality report as CSV with a header, then read the export back."""
     report = fl.airport_seasonality(c.flights(spark, source_dir), c.airports(spark, source_dir))
     path = f"{c.export_dir(spark)}/{SEASONALITY_EXPORT}"
-    export_csv(report, path)
+    export_csv(report, path, order=["aeropuerto", "anho", "mes", "ciudad"])
     return read_csv_export(spark, path, SEASONALITY_SCHEMA)
 
 

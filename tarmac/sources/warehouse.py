@@ -9,6 +9,7 @@ whatever the earlier attempt left behind.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,17 +102,17 @@ def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def export_csv(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Write a report as UTF-8 CSV with a header line, replacing an earlier export.
 
-    With ``single_file`` (for reports, which are small) the sorted partitions
-    are concatenated in order into one file, so the file keeps the report's
-    order; otherwise every task writes its own part file in parallel.  NULL
+    With ``order`` (for reports, which are small) all rows go into one file,
+    sorted by these columns, NULL first; otherwise every task writes its own
+    part file in parallel.  NULL
     becomes an empty field; fields with a separator, quote or line break are
     quoted with inner quotes doubled; an empty string is written as ``""`` so
     it stays distinct from NULL.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1).sortWithinPartitions(*map(F.asc_nulls_first, order)) if order else df
     (
         out.write.mode("overwrite")
         .option("header", True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -99,13 +100,16 @@ def test_csv_export_round_trip(spark):
     schema = "aeropuerto string, ciudad string, anho int, mes int, pasajeros bigint"
     df = spark.createDataFrame(data, schema)
     path = os.path.join(tempfile.mkdtemp(prefix="tarmac-export-"), "report")
-    export_csv(df.orderBy("aeropuerto"), path)
-    export_csv(df.orderBy("aeropuerto"), path)
+    export_csv(df, path)
+    export_csv(df.repartition(4), path, order=["aeropuerto"])
     back = read_csv_export(spark, path, schema)
     assert rows(back) == sorted(data, key=lambda r: r[0])
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
-    with open(os.path.join(path, files[0]), encoding="utf-8") as f:
-        assert f.readline().strip() == "aeropuerto,ciudad,anho,mes,pasajeros"
+    assert len(files) == 1
+    with open(os.path.join(path, files[0]), encoding="utf-8", newline="") as f:
+        written = list(csv.reader(f))
+    assert written[0] == ["aeropuerto", "ciudad", "anho", "mes", "pasajeros"]
+    assert [row[0] for row in written[1:]] == ["A,1", "B\nC", "D", "E"]
 
 
 def test_seasonality_export_matches_report(spark, root):
