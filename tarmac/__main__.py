@@ -3,6 +3,8 @@
     spark-submit --py-files tarmac.zip -m tarmac flights_daily_refresh /data/raw
     python -m tarmac top_airlines /data/raw --show 20
     python -m tarmac departure_routes /data/raw --output /data/reports/departures
+    python -m tarmac departure_routes stored
+    python -m tarmac flights_refresh_from_files /data/published
 
 The job's result is shown (``--show``) or written as Parquet (``--output``);
 loads also write their warehouse tables as part of the job.
@@ -16,10 +18,11 @@ from pyspark.sql import SparkSession
 
 from tarmac.jobs import flights as flight_jobs
 from tarmac.jobs import rentals as rental_jobs
+from tarmac.jobs import reports as report_jobs
 from tarmac.streaming import flights as flight_streams
 from tarmac.streaming import rentals as rental_streams
 
-MODULES = (flight_jobs, rental_jobs, flight_streams, rental_streams)
+MODULES = (flight_jobs, rental_jobs, report_jobs, flight_streams, rental_streams)
 
 
 def available_jobs() -> dict:
@@ -38,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="tarmac", description="Run one tarmac job over a folder of raw extracts.")
     parser.add_argument("job", choices=sorted(jobs))
-    parser.add_argument("source_dir", help="folder holding the raw extracts as <name>.parquet text tables")
+    parser.add_argument("source_dir", help="folder holding the raw extracts as <name>.parquet text tables, or 'stored': reports then read the stored tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--output", help="write the result as Parquet to this path, replacing it")
     args = parser.parse_args(argv)

@@ -44,10 +44,10 @@ def truncated_int(c: str | Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), number.try_cast("bigint").try_cast("int"))
 
 
-def plain_float(c: str | Column) -> Column:
-    """Plain-number text to a 32-bit float; NULL for anything else."""
+def plain_float(c: str | Column, kind: str = "float") -> Column:
+    """Plain-number text to a 32-bit float (or ``double``); NULL for anything else."""
     text = F.trim(as_column(c))
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("float"))
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(kind))
 
 
 def rounded_int(c: str | Column) -> Column:
@@ -66,10 +66,15 @@ def day_first_date(c: str | Column, fmt: str = DAY_FIRST_DATE) -> Column:
     return F.try_to_date(as_column(c), fmt)
 
 
-def hour_of_day(c: str | Column) -> Column:
-    """Hour 0-23 of ``H:mm`` or ``HH:mm`` text with minutes 0-59; NULL otherwise."""
+def minute_of_day(c: str | Column) -> Column:
+    """Minutes since midnight of ``H:mm`` or ``HH:mm`` text with hours 0-23 and minutes 0-59; NULL otherwise."""
     text = as_column(c)
     hour = F.regexp_extract(text, r"^([0-9]{1,2}):", 1).try_cast("int")
     minute = F.regexp_extract(text, r":([0-9]{2})\z", 1).try_cast("int")
     well_formed = text.rlike(r"^[0-9]{1,2}:[0-9]{2}\z")
-    return F.when(well_formed & (hour <= 23) & (minute <= 59), hour)
+    return F.when(well_formed & (hour <= 23) & (minute <= 59), hour * 60 + minute)
+
+
+def hour_of_day(c: str | Column) -> Column:
+    """Hour 0-23 of text that :func:`minute_of_day` accepts; NULL otherwise."""
+    return F.floor(minute_of_day(c) / 60).cast("int")

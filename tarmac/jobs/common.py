@@ -18,6 +18,12 @@ RAW_TABLES = (*FLIGHT_EXTRACTS, AIRPORT_LIST, LISTINGS, STATE_LIST)
 
 FLIGHTS_DB = "flights"
 RENTALS_DB = "rentals"
+AIRPORT_TABLE = "airport_details"
+MONTHLY_TABLE = "flight_movements_by_month"
+RENTAL_TABLE = "car_rental_analytics"
+
+#: In place of a folder of raw extracts: reports then read the stored tables of the last load.
+STORED = "stored"
 
 
 def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -29,11 +35,15 @@ def raw_extracts(spark: SparkSession, source_dir: str) -> list[DataFrame]:
 
 
 def flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean domestic movements computed from both raw extracts."""
+    """Clean domestic movements, computed from both raw extracts or read from the table stored by month."""
+    if source_dir == STORED:
+        return flight_warehouse(spark).stored(MONTHLY_TABLE)
     return fl.clean_flights(raw_extracts(spark, source_dir))
 
 
 def airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    if source_dir == STORED:
+        return flight_warehouse(spark).stored(AIRPORT_TABLE)
     return fl.clean_airports(raw(spark, source_dir, AIRPORT_LIST))
 
 
@@ -46,7 +56,9 @@ def states(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rentals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rental warehouse rows computed from the raw listings and state list."""
+    """The rental warehouse rows, computed from the raw listings and state list or read from the stored table."""
+    if source_dir == STORED:
+        return rental_warehouse(spark).stored(RENTAL_TABLE)
     return rt.rental_analytics(vehicles(spark, source_dir), states(spark, source_dir))
 
 

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.jobs import common as c
+from tarmac.jobs.common import AIRPORT_TABLE, MONTHLY_TABLE
 from tarmac.operators.quality import profile_tables
 from tarmac.plans import flights as fl
 from tarmac.plans import rentals as rt
 from tarmac.plans import seasons
+from tarmac.plans.legs import flight_legs as pair_movements
 from tarmac.sources.landing import land_raw, read_landed
+from tarmac.sources.published import read_published
 from tarmac.sources.raw import header_report, require_headers
 from tarmac.sources.warehouse import export_csv, read_csv_export
 
 FLIGHT_TABLE = "flight_movements"
-AIRPORT_TABLE = "airport_details"
-MONTHLY_TABLE = "flight_movements_by_month"
+AIRLINE_TABLE = "airlines"
 DAILY_TABLE = "flight_movements_by_day"
 REJECTS_TABLE = "flight_load_rejects"
 SEASONALITY_EXPORT = "airport_seasonality"
@@ -89,9 +91,18 @@ def flights_daily_refresh(spark: SparkSession, source_dir: str, landing_dir: str
     leaves the same two tables as one clean run.  The headers of all extracts are
     checked before anything is written.
     """
+    sources = {name: c.raw(spark, source_dir, name) for name in (*c.FLIGHT_EXTRACTS, c.AIRPORT_LIST)}
+    return _table_counts(_replace_tables(spark, sources, landing_dir))
+
+
+def flights_refresh_from_files(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """:func:`flights_daily_refresh` from the published CSV files, ``<name>.csv`` in ``source_dir``; the flight table."""
+    sources = {name: read_published(spark, name, f"{source_dir}/{name}.csv") for name in (*c.FLIGHT_EXTRACTS, c.AIRPORT_LIST)}
+    return _replace_tables(spark, sources, landing_dir)[FLIGHT_TABLE].select(*fl.FLIGHT_COLUMNS)
+
+
+def _replace_tables(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: str | None) -> dict[str, DataFrame]:
     landing = (landing_dir or c.landing_dir(spark)).rstrip("/")
-    names = (*c.FLIGHT_EXTRACTS, c.AIRPORT_LIST)
-    sources = {name: c.raw(spark, source_dir, name) for name in names}
     for name, df in sources.items():
         require_headers(df, fl.AIRPORT_HEADERS if name == c.AIRPORT_LIST else fl.MOVEMENT_HEADERS, name)
     land_raw(spark, sources, landing)
@@ -99,7 +110,7 @@ def flights_daily_refresh(spark: SparkSession, source_dir: str, landing_dir: str
     extracts = [read_landed(spark, landing, name) for name in c.FLIGHT_EXTRACTS]
     stored_flights = wh.save_overwrite(fl.clean_flights(extracts), FLIGHT_TABLE)
     stored_airports = wh.save_overwrite(fl.clean_airports(read_landed(spark, landing, c.AIRPORT_LIST)), AIRPORT_TABLE)
-    return _table_counts({FLIGHT_TABLE: stored_flights, AIRPORT_TABLE: stored_airports})
+    return {FLIGHT_TABLE: stored_flights, AIRPORT_TABLE: stored_airports}
 
 
 def _table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -304,3 +315,20 @@ def airport_peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flight_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return fl.flight_load_audit({name: c.raw(spark, source_dir, name) for name in c.FLIGHT_EXTRACTS})
+
+
+def airline_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store ``flights.airlines``, which maps every airline spelling to one airline."""
+    return c.flight_warehouse(spark).save_overwrite(fl.airline_dimension(c.flights(spark, source_dir)), AIRLINE_TABLE)
+
+
+def airport_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fl.airport_reporting_gaps(c.raw_extracts(spark, source_dir))
+
+
+def passenger_km_by_airline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fl.passenger_km_by_airline(c.flights(spark, source_dir), c.airports(spark, source_dir))
+
+
+def flight_legs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pair_movements(c.flights(spark, source_dir))

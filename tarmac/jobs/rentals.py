@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.jobs import common as c
+from tarmac.jobs.common import RENTAL_TABLE
 from tarmac.plans import flights as fl
+from tarmac.plans import positions, prices
 from tarmac.plans import rentals as rt
 from tarmac.session import shared_dir
 from tarmac.sources.landing import land_raw, read_landed
+from tarmac.sources.published import read_published
 from tarmac.sources.raw import require_headers
 
-RENTAL_TABLE = "car_rental_analytics"
+PRICE_TABLE = "daily_rate_model"
 REJECTS_TABLE = "rental_load_rejects"
 
 
@@ -41,8 +44,18 @@ def rentals_daily_refresh(spark: SparkSession, source_dir: str, landing_dir: str
 
     The headers of both extracts are checked before anything is written.
     """
-    landing = (landing_dir or c.landing_dir(spark)).rstrip("/")
     sources = {name: c.raw(spark, source_dir, name) for name in (c.LISTINGS, c.STATE_LIST)}
+    stored = _replace_table(spark, sources, landing_dir)
+    return stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(RENTAL_TABLE).alias("table_name"), "rows")
+
+
+def rentals_refresh_from_files(spark: SparkSession, source_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """:func:`rentals_daily_refresh` from the published CSV files, ``<name>.csv`` in ``source_dir``; the rental table."""
+    return _replace_table(spark, {name: read_published(spark, name, f"{source_dir}/{name}.csv") for name in (c.LISTINGS, c.STATE_LIST)}, landing_dir)
+
+
+def _replace_table(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: str | None) -> DataFrame:
+    landing = (landing_dir or c.landing_dir(spark)).rstrip("/")
     require_headers(sources[c.LISTINGS], rt.VEHICLE_HEADERS, c.LISTINGS)
     require_headers(sources[c.STATE_LIST], rt.STATE_HEADERS, c.STATE_LIST)
     land_raw(spark, sources, landing)
@@ -50,8 +63,7 @@ def rentals_daily_refresh(spark: SparkSession, source_dir: str, landing_dir: str
         rt.clean_vehicles(read_landed(spark, landing, c.LISTINGS)),
         rt.clean_states(read_landed(spark, landing, c.STATE_LIST)),
     )
-    stored = c.rental_warehouse(spark).save_overwrite(table, RENTAL_TABLE)
-    return stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(RENTAL_TABLE).alias("table_name"), "rows")
+    return c.rental_warehouse(spark).save_overwrite(table, RENTAL_TABLE)
 
 
 def rental_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,3 +239,15 @@ def owner_fleet_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rental_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return rt.load_audit(c.raw(spark, source_dir, c.LISTINGS), c.states(spark, source_dir))
+
+
+def listing_state_from_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    return positions.listing_state_from_position(c.vehicles(spark, source_dir), c.states(spark, source_dir))
+
+
+def daily_rate_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suggest a daily price for every vehicle; the learned prices are kept in ``rentals.daily_rate_model``."""
+    rentals = c.rentals(spark, source_dir)
+    model = c.rental_warehouse(spark).save_overwrite(prices.learn_daily_rates(rentals), PRICE_TABLE)
+    listings = rentals.select("owner_id", "state", "make", "model", "type", "year", "fuelType", "rating", "rate_daily")
+    return prices.suggest_daily_rates(listings, model)

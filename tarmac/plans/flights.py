@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.casts import day_first_date, hour_of_day, plain_float, truncated_int
+from tarmac.functions.text import strip_accents
 from tarmac.operators import graph, seasonal, sketches
 from tarmac.operators.cleaning import TableSpec
 from tarmac.operators.quality import repeated_rows, spelling_variants
@@ -737,3 +738,68 @@ def flight_load_audit(extracts: dict[str, DataFrame]) -> DataFrame:
     )
     names = counts.sparkSession.createDataFrame([(name,) for name in extracts], "source string")
     return names.join(counts, "source", "left").na.fill(0)  # an empty extract has its row of zeros
+
+
+# ------------------------------------------------------------ airlines and coverage
+
+
+def airline_dimension(flights: DataFrame) -> DataFrame:
+    """Every stored airline spelling with the name of its airline: the most frequent of its spellings.
+
+    Case, accents, spaces, punctuation and remarks in brackets don't tell airlines apart.  A spelling made of nothing
+    else is an airline of its own.  Missing names (NULL, blank or ``0``) are left out.
+    """
+    name = F.col("aerolinea_nombre")
+    spellings = (
+        flights.where(name.rlike(r"(?U)\S") & (name != F.lit("0")))
+        .groupBy(name.alias("spelling"))
+        .agg(F.count(F.lit(1)).alias("movements"), F.sum("pasajeros").cast("bigint").alias("pasajeros"))
+    )
+    folded = F.regexp_replace(strip_accents(F.upper(F.regexp_replace("spelling", r"\([^)]*\)", ""))), r"[^\p{L}\p{Nd}]", "")
+    keyed = spellings.withColumn("_folded", folded)
+    same_airline = Window.partitionBy("_folded", F.when(F.col("_folded") == "", F.col("spelling")))
+    first = F.min(F.struct((-F.col("movements")).alias("n"), F.col("spelling"))).over(same_airline)
+    return keyed.select("spelling", first["spelling"].alias("airline"), "movements", "pasajeros")
+
+
+def airport_reporting_gaps(extracts: Sequence[DataFrame]) -> DataFrame:
+    """Stretches of days without any reported movement between an airport's first and last day.
+
+    All raw movements count, international ones included.  The window sees one row per airport and day.
+    """
+    days = raw_movements(extracts).select("aeropuerto", day_first_date("fecha").alias("day")).where("aeropuerto is not null and day is not null").distinct()
+    before = F.lag("day").over(Window.partitionBy("aeropuerto").orderBy("day"))
+    missing = F.datediff("day", "before") - 1
+    return (
+        days.withColumn("before", before)
+        .where(missing > 0)
+        .select("aeropuerto", F.date_add("before", 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end"), missing.cast("bigint").alias("days"))
+    )
+
+
+def passenger_km_by_airline(flights: DataFrame, airports: DataFrame, radius_km: float = 6371.0) -> DataFrame:
+    """Take-offs per airline, those with both positions known, and their passengers times great-circle kilometres.
+
+    Take-offs are summed per airline and route first, so positions are joined to routes, not to movements.  An airport
+    listed with several positions has the one with the smallest latitude, then longitude.
+    """
+    routes = (
+        flights.where(F.col("tipo_de_movimiento") == F.lit(TAKEOFF))
+        .groupBy("aerolinea_nombre", "aeropuerto", "origen_destino")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("pasajeros").alias("pasajeros"))
+    )
+    spot = F.struct(plain_float("latitud", "double").alias("lat"), plain_float("longitud", "double").alias("lon"))
+    spots = airports.select("aeropuerto", spot.alias("p")).where("p.lat is not null and p.lon is not null").groupBy("aeropuerto").agg(F.min("p").alias("p"))
+    spots = sized_broadcast(spots)
+    located = routes.join(spots.select("aeropuerto", F.col("p").alias("a")), "aeropuerto", "left").join(
+        spots.select(F.col("aeropuerto").alias("origen_destino"), F.col("p").alias("b")), "origen_destino", "left"
+    )
+    lat1, lat2 = F.radians("a.lat"), F.radians("b.lat")
+    half_chord = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin(F.radians(F.col("b.lon") - F.col("a.lon")) / 2), 2)
+    km = 2 * radius_km * F.asin(F.sqrt(F.least(F.lit(1.0), half_chord)))
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    return located.groupBy("aerolinea_nombre").agg(
+        F.sum("n").cast("bigint").alias("departures"),
+        F.coalesce(F.sum(F.when(both, F.col("n"))), F.lit(0)).cast("bigint").alias("located_departures"),
+        F.coalesce(F.sum(F.when(both, F.col("pasajeros") * km)), F.lit(0.0)).alias("passenger_km"),
+    )

@@ -31,7 +31,7 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: st
     A source that is read from its own landed copy stays as it is.
     """
     for source, df in sources.items():
-        if _reads_from(spark, df, landed_path(landing_dir, source)):
+        if reads_from(spark, df, landed_path(landing_dir, source)):
             continue
         df.write.mode("overwrite").parquet(landed_path(landing_dir, source))
     counts = [
@@ -43,7 +43,7 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: st
     return reduce(DataFrame.unionByName, counts)
 
 
-def _reads_from(spark: SparkSession, df: DataFrame, path: str) -> bool:
+def reads_from(spark: SparkSession, df: DataFrame, path: str) -> bool:
     """Whether any file behind ``df`` lies in ``path``: overwriting it would delete the source."""
     target = qualified(spark, path)
     files = (re.sub("^file:/+", "file:/", f) for f in df.inputFiles())

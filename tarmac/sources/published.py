@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.cleaning import rename_columns
 from tarmac.sources.landing import land_raw
-from tarmac.sources.raw import read_delimited
+from tarmac.sources.raw import read_delimited, require_headers
 
 # Published headers of the movement reports and the raw names the flight load reads.
 MOVEMENT_HEADERS = {
@@ -75,9 +75,12 @@ PUBLISHED_FORMATS = {
 
 
 def read_published(spark: SparkSession, source: str, path: str) -> DataFrame:
-    """Read one published extract as text columns under the raw names the loads read."""
+    """Read one published extract as text columns under the raw names the loads read.
+
+    A missing header is an error that names it as published.
+    """
     sep, renames = PUBLISHED_FORMATS[source]
-    return rename_columns(read_delimited(spark, path, sep), renames)
+    return rename_columns(require_headers(read_delimited(spark, path, sep), list(renames), source), renames)
 
 
 def land_published(spark: SparkSession, files: dict[str, str], landing_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
 
     No schema inference: types are decided by the loads.  ``escape='"'`` keeps a
     quoted field with doubled quotes in one piece, and a byte-order mark before
-    the header is dropped by the UTF-8 decoder.
+    the header is dropped by the UTF-8 decoder.  Quoted fields may hold line breaks,
+    so one file is read by one task: publish large extracts as folders of files.
     """
     return (
         spark.read.option("header", True)
@@ -32,6 +33,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
         .option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
         .csv(path)
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.session import warehouse_dir
+from tarmac.sources.landing import reads_from
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,10 @@ class Warehouse:
 
         With ``partition_by`` the table is stored in one folder per value, and a
         rerun replaces every partition (static overwrite), so months that no
-        longer occur disappear too.
+        longer occur disappear too.  A table is never replaced by rows that are read from it.
         """
+        if reads_from(self.spark, df, self.location(table)):
+            raise ValueError(f"{self.database}.{table} can't be replaced by rows read from itself")
         self._ensure_database()
         if partition_by:
             df = clustered(df, partition_by)
@@ -89,6 +92,10 @@ class Warehouse:
         df = self.spark.table(f"{self.database}.{table}")
         return df.select(*columns) if columns else df
 
+    def stored(self, table: str) -> DataFrame:
+        """Read a table from its folder, also in a session whose catalog doesn't know it yet."""
+        return self.spark.read.parquet(self.location(table))
+
 
 def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Range-partition rows by the table's partition columns before a partitioned write.
