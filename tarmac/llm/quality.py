@@ -84,17 +84,10 @@ def _line_hash(line: Column) -> Column:
 def _frequent_lines(facts: DataFrame, limit: int) -> DataFrame:
     """``host, line`` of the lines that over ``limit`` different documents of the host have.
 
-    Copies of a document must not make its lines look frequent.  So documents count as different if the smallest
-    hash among their other lines differs, and a line whose documents mostly agree in that is left alone.
+    Copies of a document must not make its lines look frequent, so documents with the same text count once.
     """
-    smallest = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
-    lines = facts.select("host", F.explode(F.transform(smallest, lambda x, i: F.struct(x.alias("line"), F.get(smallest, F.when(i == 0, 1).otherwise(0)).alias("rest")))).alias("x")).select("host", "x.*")
-    by_rest = lines.groupBy("host", "line", "rest").agg(F.count(F.lit(1)).alias("rows"))
-    return (
-        by_rest.groupBy("host", "line").agg(F.count("rest").alias("documents"), F.sum("rows").alias("rows"))
-        .where((F.col("documents") > limit) & (F.col("documents") * 2 >= F.col("rows")))
-        .select("host", "line")
-    )
+    lines = facts.select("host", "copy", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
+    return lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > limit).select("host", "line")
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", line_limit: int = LINE_LIMIT) -> DataFrame:
@@ -108,8 +101,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lines = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.struct(_line_hash(x).alias("line"), _n_words(x).cast("int").alias("words")))
     facts = checkpointed(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text_measures(text).alias("m"), lines.alias("lines"))
-        .select("doc_id", "host", "m.*", "lines")
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("copy"), text_measures(text).alias("m"), lines.alias("lines"))
+        .select("doc_id", "host", "copy", "m.*", "lines")
     )
     frequent = checkpointed(_frequent_lines(facts, line_limit))
     found = (
@@ -125,7 +118,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .withColumn("own_words", F.col("n_words") - removed)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & ((F.size("boilerplate") == 0) | (F.col("own_words") >= LEAST_OWN_WORDS)))
-        .drop("host", "lines")
+        .drop("host", "copy", "lines")
     )
 
 

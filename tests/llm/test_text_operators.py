@@ -185,4 +185,12 @@ def test_language_model_tells_held_out_texts_apart(spark):
     model = language_model.learn(docs, (F.col("doc_id") < 200) & (F.col("doc_id") % 2 == 1))
     scores = dict(docs.select("doc_id", language_model.scorer(docs, model)("text")).collect())
     assert min(scores[i] for i in range(201, 300, 2)) > max(scores[i] for i in range(200, 300, 2))
+def test_all_lines_of_a_template_are_boilerplate(spark):
+    rng = np.random.default_rng(6)
+    template = [_random_text(rng, 4) for _ in range(20)]
+    pages = ["\n".join([*template, *(_random_text(rng, 5) for _ in range(3))]) for _ in range(30)]
+    rows = judge_quality(_docs(spark, pages), line_limit=10).collect()
+    assert all(len(r.boilerplate) == 20 and r.own_words == 15 for r in rows)
+
+
     assert scores[300] == scores[301] == 0.0
