@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.words import blocks, powers, words
 
-#: Masks over a window of ten words; 1 marks the positions that must agree.
-MASKS = ("1110110111", "1101101111", "1111011011", "1011111101")
+#: Masks over windows of words; 1 marks the positions that must agree.  Any passage that counts (see :func:`overlaps`)
+#: has a window that agrees with one of them, wherever its changed words stand.
+MASKS = ("1111011", "110010111", "1110100011", "10101111", "11011101")
 #: Bytes of benchmark text that are sent to the executors at once.
 BLOCK_BYTES = 4 << 20
 #: Fewer words than this say too little to call a text contaminated.
@@ -34,7 +35,7 @@ _FOUND = "array<struct<item_id: long, first_word: long, n_words: long, n_same: l
 _SHIFT = np.uint64(64 - 20)
 
 
-def _seeds(hashes: np.ndarray, masks: list[str]) -> Iterator[np.ndarray]:
+def _seeds(hashes: np.ndarray, masks: tuple[str, ...]) -> Iterator[np.ndarray]:
     """For each mask, the hash of the marked words of every window."""
     weighed = [hashes * factor for factor in powers(max(map(len, masks)) + 1)[0][1 : max(map(len, masks)) + 1]]
     for mask in masks:
@@ -52,10 +53,8 @@ class SeedIndex:
         found = words(pa.array(texts, pa.string()))
         self.ids, self.hashes, self.bounds = ids, found.hashes, found.bounds
         sizes = np.diff(found.bounds)
-        short = {int(n) for n in sizes if LEAST_WORDS <= n < len(MASKS[0])}
-        self.masks = [*MASKS, *("1" * n for n in sorted(short))]
         keys, places = [], []
-        for mask, seeds in zip(self.masks, _seeds(found.hashes, self.masks), strict=True):
+        for mask, seeds in zip(MASKS, _seeds(found.hashes, MASKS), strict=True):
             at = np.arange(len(seeds))
             item = np.searchsorted(found.bounds, at, side="right") - 1
             inside = (at + len(mask) <= found.bounds[item + 1]) & (sizes[item] >= LEAST_WORDS)
@@ -70,7 +69,7 @@ class SeedIndex:
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """Distinct pairs (where an item would begin among ``hashes``, item)."""
         pairs = [np.zeros((0, 2), np.int64)]
-        for seeds in _seeds(hashes, self.masks) if len(self.keys) else ():
+        for seeds in _seeds(hashes, MASKS) if len(self.keys) else ():
             at = np.flatnonzero(self.filter[(seeds >> _SHIFT).view(np.int64)])
             low = np.searchsorted(self.keys, seeds[at])
             real = self.keys[np.minimum(low, len(self.keys) - 1)] == seeds[at]
@@ -82,17 +81,26 @@ class SeedIndex:
         return np.unique(np.concatenate(pairs), axis=0)
 
     def overlap(self, text: np.ndarray, begin: int, item: int) -> tuple[int, int, int] | None:
-        """Best stretch of an item laid on a text at word ``begin``: its first word there, words, words that agree."""
+        """Stretch of an item laid on a text at word ``begin``: its first word there, words, words that agree.
+
+        Of the stretches where over four words in five agree, it is the one with most words that do.
+        """
         own = self.hashes[self.bounds[item] : self.bounds[item + 1]]
         cut = max(0, -begin)
         same = text[max(begin, 0) : begin + len(own)] == own[cut : cut + max(0, len(text) - max(begin, 0))]
-        sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])  # positive: over four in five agree
-        lowest = np.minimum.accumulate(sums)
-        end = int(np.argmax(sums - lowest))
-        start = int(np.argmax(sums[: end + 1] == lowest[end]))
-        agree = int(same[start:end].sum())
-        enough = min(ENOUGH_WORDS, -(-len(own) * 4 // 5))
-        return (max(begin, 0) + start, end - start, agree) if agree >= max(enough, LEAST_WORDS * 4 // 5) else None
+        enough = max(min(ENOUGH_WORDS, -(-len(own) * 4 // 5)), LEAST_WORDS * 4 // 5)
+        if np.count_nonzero(same) < enough:
+            return None
+        sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])  # a stretch counts if the sum rises over it
+        agreed = np.concatenate([[0], np.cumsum(same)])
+        # the first place from which the sum rises to each end
+        starts = np.minimum(np.searchsorted(-np.minimum.accumulate(sums), -sums, side="right"), np.arange(len(sums)))
+        end = int(np.argmax(agreed - agreed[starts]))
+        inside = starts[end] + np.flatnonzero(same[starts[end] : end])
+        if len(inside) < enough:
+            return None
+        start, end = int(inside[0]), int(inside[-1]) + 1
+        return max(begin, 0) + start, end - start, len(inside)
 
 
 def _search(index) -> object:

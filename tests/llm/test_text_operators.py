@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -153,6 +154,21 @@ def test_benchmark_passages_are_found_with_changed_words(spark, block_bytes):
     assert contaminated(_docs(spark, texts), benchmark.limit(0)).where(F.size("benchmark_overlaps") > 0).count() == 0
 
 
+def test_short_passages_are_found_wherever_words_are_changed(spark):
+    rng = np.random.default_rng(7)
+    items = {n: _random_text(rng, n).split() for n in (8, 9, 10, 11, 12, 15, 20)}
+    texts, expected = [], set()
+    for n, item in items.items():
+        for places in [*combinations(range(n), 1), *combinations(range(n), 2)]:
+            stretches = ((b - a, sum(a <= p < b for p in places)) for a in range(n) for b in range(a + 1, n + 1))
+            if any(size - off >= max(6, min(13, -(-n * 4 // 5))) and (size - off) * 5 > size * 4 for size, off in stretches):
+                expected.add((len(texts), n))
+            texts.append(" ".join(["before", *("changed" if i in places else w for i, w in enumerate(item)), "after"]))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = contaminated(_docs(spark, texts), benchmark).select("doc_id", F.explode("benchmark_overlaps.item_id").alias("n")).collect()
+    assert {tuple(r) for r in found} == expected
+
+
 def test_licences(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
     texts = [*ODD, "Released under the MIT License. The MIT license", f"x y {notice} z", "Licensed under CC BY-NC 4.0.", "a license of mit"]
