@@ -1,15 +1,13 @@
 """Licence notices in whole texts, found through a positional index of rare words.
 
-The index lists, for every word of the licence templates, where it stands in which template.  In a text, the licence
-words that fewest documents of the corpus have are looked up first; each place where one stands says where a
-template would begin, and templates that several rare words agree on are compared with the text.  A licence is only
-reported if its key phrase stands there.
+The index lists, for every word of the licence templates, where it stands in which template.  Each place in a text
+where a template's word stands says where the template would begin, and the template is compared with the text there.
+The words that fewest documents of the corpus have are looked up first, and so many of them that no place where
+enough of the template stands is missed.  A licence is only reported if its key phrase stands there.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,8 +31,6 @@ TEMPLATES = [
     ("cc-by-nc", "creative commons attribution noncommercial", "licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by-sa", "creative commons attribution sharealike", "licensed under a creative commons attribution sharealike 4 0 international license"),
 ]
-#: Kinds of licence words that are looked up in a text, the rarest first.
-LOOKED_UP = 6
 #: Part of a template's words that must stand in place.
 LEAST_MATCH = 0.6
 
@@ -46,13 +42,13 @@ def _hashes(text: str) -> np.ndarray:
 
 
 class LicenceIndex:
-    """Postings of the template words: which template, and at which word."""
+    """Licence words by number, and where they stand in the templates."""
 
     def __init__(self) -> None:
         self.templates = [(label, _hashes(key), _hashes(text)) for label, key, text in TEMPLATES]
         self.phrases = [(_hashes(phrase), label) for phrase, label in PHRASES.items()]
         self.vocabulary = np.unique(np.concatenate([t[2] for t in self.templates] + [p[0] for p in self.phrases]))
-        self.postings = [[(t, int(q)) for t, (_, _, text) in enumerate(self.templates) for q in np.flatnonzero(text == w)] for w in self.vocabulary]
+        self.postings = [(np.searchsorted(self.vocabulary, key), np.searchsorted(self.vocabulary, text)) for _, key, text in self.templates]
         self.filter = np.zeros(1 << 16, bool)
         self.filter[self.vocabulary >> np.uint64(48)] = True
 
@@ -65,21 +61,24 @@ class LicenceIndex:
 
     def notices(self, text: np.ndarray, at: np.ndarray, word: np.ndarray, rarity: np.ndarray) -> dict[str, float]:
         """Labels of the notices in a text and how much of each template is there; ``at`` are its licence words."""
-        kinds = np.unique(word)
-        rare = kinds[np.argsort(-rarity[kinds], kind="stable")][:LOOKED_UP]
-        begins: Counter = Counter()
-        for w in rare[rarity[rare] > 0]:
-            for p in at[word == w].tolist():
-                begins.update((t, p - q) for t, q in self.postings[w])
+        present = np.zeros(len(self.vocabulary), bool)
+        present[word] = True
         found: dict[str, float] = {}
-        for (t, begin), votes in begins.items():
-            label, key, template = self.templates[t]
-            if votes < 2:
+        for (label, key, template), (key_words, kinds) in zip(self.templates, self.postings, strict=True):
+            keys = phrase_places(text, key) if present[key_words].all() else ()
+            if not len(keys):
                 continue
-            first = max(begin, 0)
-            own = text[first : begin + len(template)]
-            match = float((own == template[first - begin : first - begin + len(own)]).mean()) * len(own) / len(template)
-            if match >= max(LEAST_MATCH, found.get(label, 0.0)) and len(phrase_places(own, key)):
+            # the words left out are too few to make a match without one of those looked up
+            rarest = np.argsort(-rarity[kinds], kind="stable")[: len(template) - int(LEAST_MATCH * len(template)) + 1]
+            begins = np.unique(np.concatenate([at[word == kinds[q]] - q for q in rarest.tolist()]))
+            key_at = np.append(keys, len(text) + len(template))[np.searchsorted(keys, np.maximum(begins, 0))]
+            begins = begins[key_at + len(key) <= begins + len(template)]
+            same = np.zeros(len(begins), np.int64)
+            for q, w in enumerate(template):
+                place = begins + q
+                same += (text[np.clip(place, 0, len(text) - 1)] == w) & (place >= 0) & (place < len(text))
+            match = float(same.max(initial=0)) / len(template)
+            if match >= max(LEAST_MATCH, found.get(label, 0.0)):
                 found[label] = match
         return found
 

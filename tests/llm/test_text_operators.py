@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tarmac.llm import language_model, toxicity
 from tarmac.llm.contamination import contaminated
-from tarmac.llm.licenses import find_licences
+from tarmac.llm.licenses import TEMPLATES, find_licences
 from tarmac.llm.near_duplicates import near_duplicate_classes
 from tarmac.llm.packing import fill_windows, pack_documents
 from tarmac.llm.quality import judge_quality, text_measures, without_lines
@@ -177,6 +177,14 @@ def test_licences(spark):
     assert [(r.n_base, r.first_word, r.last_word, r.labels) for r in rows] == [(2, 3, 6, ["mit"]), (0, None, None, ["mit"]), (0, None, None, ["cc-by-nc"]), (0, None, None, [])]
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    # made up: each document carries all notices, so none of their words is rare
+    notices = {label: text for label, _, text in TEMPLATES}
+    docs = _docs(spark, [f"{i} " + " and ".join(notices.values()) for i in range(3)])
+    rows = docs.select(find_licences(docs).alias("f")).select("f.*").collect()
+    assert [r.labels for r in rows] == [sorted(notices)] * 3
+
+
 def test_quality_measures_and_boilerplate(spark):
     rng = np.random.default_rng(4)
     menu = "Home About Contact Imprint"
