@@ -3,7 +3,8 @@
 The vocabulary's file is read by the ``tokenizers`` library.  Byte-level BPE first cuts a text into pieces
 (a word with the space before it, a number, a run of signs, white space) and then merges within each piece,
 so the ids of a text are those of its pieces, one after another.  Here numpy finds the pieces of a whole
-block, and the model only sees pieces that are not in a table of recent ones.
+block, and the model only sees pieces that are not in a table of recent ones.  Texts that contain one of the
+vocabulary's added tokens, such as an end-of-text mark, are encoded by the library itself.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tarmac.llm.words import span_hashes, utf8
@@ -83,11 +85,12 @@ class Ids(NamedTuple):
 
 
 class Encoder:
-    """Ids of texts under the byte-level BPE vocabulary in ``path``; strings of special tokens are plain text."""
+    """Ids of texts under the byte-level BPE vocabulary in ``path``, as the library gives them without special tokens around."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        self._model, self._names = tokenizer.model, _byte_names()
+        self._tokenizer, self._model, self._names = tokenizer, tokenizer.model, _byte_names()
+        self._added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -110,6 +113,20 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ids:
         """Ids of every text of one block; a null text has none."""
+        marked = np.zeros(len(texts), bool)
+        for token in self._added:
+            marked |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        if not marked.any():
+            return self._encode_pieces(texts)
+        others = self._encode_pieces(pc.if_else(pa.array(marked), pa.scalar("", texts.type), texts))
+        at = np.flatnonzero(marked)
+        found = [self._tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids for i in at.tolist()]
+        sizes = np.diff(others.bounds)
+        sizes[at] = [len(ids) for ids in found]
+        ids = np.insert(others.ids, np.repeat(others.bounds[at], sizes[at]), np.concatenate(found))
+        return Ids(ids, np.concatenate([[0], np.cumsum(sizes)]))
+
+    def _encode_pieces(self, texts: pa.Array) -> Ids:
         data, bounds = utf8(texts)
         codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])

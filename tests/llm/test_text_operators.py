@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -48,10 +48,10 @@ def test_words_match_the_pattern(texts):
 
 
 @given(st.lists(st.text(alphabet=st.one_of(st.sampled_from("ab's'tllre  \n\t1!"), st.characters(codec="utf-8")), max_size=15), min_size=1, max_size=5))
+@example(["a b", "a <|endoftext|> b", "", "<|endoftext|><|endoftext|>", "it's"])  # made up for the test
 @settings(max_examples=100, deadline=None)
 def test_ids_equal_those_of_the_tokenizer(texts):
     reference = Tokenizer.from_file(VOCABULARY)
-    reference.encode_special_tokens = True
     found = ENCODER.encode(pa.array(texts))
     for i, text in enumerate(texts):
         assert found.ids[found.bounds[i] : found.bounds[i + 1]].tolist() == reference.encode(text, add_special_tokens=False).ids
