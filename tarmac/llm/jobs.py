@@ -82,7 +82,7 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = _table(spark, source_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("good"))
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     model = language_model.learn(docs.join(sized_broadcast(labels.where("good = 1")), "doc_id", "left"), F.col("good") == 1)
-    return docs.select("doc_id", language_model.scorer(docs, model)(F.col("text").cast("string")).alias("score"))
+    return language_model.scores(docs, model)
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

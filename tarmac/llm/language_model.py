@@ -5,11 +5,14 @@ text from the four before it, over one shared vocabulary of five-byte sequences
 mean difference of their losses says how much a text is like the target rather than like the corpus.
 
 All documents are counted: every task first sums what it reads, so the shuffle carries one row per sequence and task.
+Tasks score with a table of the most frequent sequences; the others stay in Spark and are joined with the texts that
+have them, so the result doesn't depend on the size of the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.words import blocks, utf8
 from tarmac.operators.relational import checkpointed
 
-#: Entries of the shared vocabulary; beyond it the rarest sequences are predicted from their context alone.
-VOCABULARY = 2_000_000
+#: Most sequences that each task holds in memory; rarer ones are joined.
+TABLE_ENTRIES = 2_000_000
 #: Weight of the uniform distribution in each prediction, in observations.
 SMOOTHING = 8.0
 
@@ -82,17 +85,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LossDifference:
-    """Background loss minus target loss of each vocabulary entry, and of unseen bytes after each known context."""
+    """Background loss minus target loss of each given sequence, and of unseen bytes after each of their contexts.
 
-    def __init__(self, keys: np.ndarray, n: np.ndarray, n_target: np.ndarray):
+    ``context_n`` and ``context_target`` are the counts of all sequences with the same context.
+    """
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, n_target: np.ndarray, context_n: np.ndarray, context_target: np.ndarray):
         order = np.argsort(keys)
         keys, counts = keys[order], np.stack([n[order], n_target[order]], axis=1).astype(float)
         context = keys >> 8
         first = np.flatnonzero(np.append(True, context[1:] != context[:-1])) if len(keys) else np.zeros(0, np.int64)
-        totals = np.add.reduceat(counts, first, axis=0) if len(first) else np.zeros((0, 2))
+        every = np.stack([context_n[order], context_target[order]], axis=1).astype(float)
+        totals = every[first]
         self.contexts = context[first]
         self.unseen = np.log((totals[:, 0] + SMOOTHING) / (totals[:, 1] + SMOOTHING))
-        every = np.repeat(totals, np.diff(np.append(first, len(keys))), axis=0)
         p = (counts + SMOOTHING / 256) / (every + SMOOTHING)
         values = np.log(p[:, 1] / p[:, 0])
         # a table by hash for nearly all entries, a sorted list for those whose slot is taken
@@ -107,6 +113,15 @@ class LossDifference:
     def _slots(keys: np.ndarray) -> np.ndarray:
         return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)).astype(np.int64)
 
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each sequence is one of the given ones."""
+        held = self.table[self._slots(keys)] == keys
+        missed = np.flatnonzero(~held)
+        if len(self.rest) and len(missed):
+            at = np.minimum(np.searchsorted(self.rest, keys[missed]), len(self.rest) - 1)
+            held[missed] = self.rest[at] == keys[missed]
+        return held
+
     def of(self, keys: np.ndarray) -> np.ndarray:
         slots = self._slots(keys)
         out = self.values[slots]
@@ -121,33 +136,67 @@ class LossDifference:
         return out
 
 
-def learn(docs: DataFrame, target: Column, text_col: str = "text", vocabulary: int = VOCABULARY) -> LossDifference:
+class Models(NamedTuple):
+    """Loss differences of the most frequent sequences, and the counts of all if there are more."""
+
+    frequent: LossDifference
+    counts: DataFrame | None
+
+
+def learn(docs: DataFrame, target: Column, text_col: str = "text", table_entries: int = TABLE_ENTRIES) -> Models:
     """Models of the documents where ``target`` is true and of all documents."""
     texts = docs.select(F.col(text_col).cast("string").alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    counts = checkpointed(texts.mapInArrow(_count, "key long, n long, n_target long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-    # the smallest count with which the entries fit into the vocabulary
-    levels = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    least, entries = 10_001, 0
+    sums = [F.sum("n").alias("n"), F.sum("n_target").alias("n_target")]
+    single = checkpointed(texts.mapInArrow(_count, "key long, n long, n_target long").groupBy("key").agg(*sums))
+    contexts = single.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("context_n"), F.sum("n_target").alias("context_target"))
+    counts = checkpointed(single.withColumn("context", F.shiftright("key", 8)).join(contexts, "context"))
+    # the smallest power of two from which on the entries fit into the table
+    levels = counts.groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect()  # at most 63 rows
+    least, entries = 1 << 62, 0
     for level in levels:
         entries += level["count"]
-        if entries > vocabulary:
+        if entries > table_entries:
             break
-        least = level["n"]
-    kept = counts.where(F.col("n") >= least).toArrow()  # at most `vocabulary` rows
-    return LossDifference(*(kept.column(c).to_numpy() for c in ("key", "n", "n_target")))
+        least = 1 << (level["digits"] - 1)
+    kept = counts.where(F.col("n") >= least).toArrow()  # at most `table_entries` rows
+    frequent = LossDifference(*(kept.column(c).to_numpy() for c in ("key", "n", "n_target", "context_n", "context_target")))
+    return Models(frequent, counts if entries > table_entries else None)
+
 
+def _rare_values(keys: DataFrame, counts: DataFrame) -> DataFrame:
+    """``key, value``: loss difference of each of the distinct ``keys``, by the counts of all sequences."""
+    contexts = counts.select("context", "context_n", "context_target").distinct()
+    known = keys.join(counts.select("key", "n", "n_target"), "key", "left").withColumn("context", F.shiftright("key", 8))
+    n, n_target = (F.coalesce(c, F.lit(0)) + SMOOTHING / 256 for c in ("n", "n_target"))
+    value = F.log(n_target / (F.col("context_target") + SMOOTHING)) - F.log(n / (F.col("context_n") + SMOOTHING))
+    return known.join(contexts, "context").select("key", value.alias("value"))
 
-def scorer(docs: DataFrame, model: LossDifference):
-    """Function of a text column: mean loss difference per byte; over 0 for texts like the target, 0 for empty ones."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+def scores(docs: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, score`` of each row: mean loss difference per byte; over 0 for texts like the target, 0 for empty ones."""
+    shared = docs.sparkSession.sparkContext.broadcast(models.frequent)
+    complete = models.counts is None
 
     def score(texts: pa.Array) -> pa.Array:
-        out = [np.zeros(0)]
+        totals, numbers, rare = [np.zeros(0)], [np.zeros(0, np.int64)], [pa.array([], pa.list_(pa.int64()))]
         for _, block in blocks(texts):
             keys, sizes = _sequences(block)
-            sums = np.concatenate([[0.0], np.cumsum(shared.value.of(keys))])
-            ends = np.cumsum(sizes)
-            out.append((sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1))
-        return pa.array(np.concatenate(out))
-
-    return F.arrow_udf(score, "double")
+            values, ends = shared.value.of(keys), np.cumsum(sizes)
+            others = np.zeros(0, np.int64) if complete else np.flatnonzero(~shared.value.holds(keys))
+            values[others] = 0.0
+            sums = np.concatenate([[0.0], np.cumsum(values)])
+            totals.append(sums[ends] - sums[ends - sizes])
+            numbers.append(sizes)
+            cuts = np.searchsorted(others, np.concatenate([[0], ends]))
+            rare.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys[others], pa.int64())))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(totals)), pa.array(np.concatenate(numbers), pa.int64()), pa.concat_arrays(rare)], names=["total", "size", "rare"])
+
+    found = F.arrow_udf(score, "struct<total: double, size: long, rare: array<long>>")(F.col(text_col).cast("string"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
+    if not complete:
+        rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
+        sought = rows.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times"))
+        values = _rare_values(sought.select("key").distinct(), models.counts)
+        others = sought.join(values, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("others"))
+        rows = rows.join(others, "row", "left").withColumn("total", F.col("total") + F.coalesce("others", F.lit(0.0)))
+    return rows.select("doc_id", (F.col("total") / F.greatest("size", F.lit(1))).alias("score"))

@@ -201,14 +201,6 @@ def test_quality_measures_and_boilerplate(spark):
     assert cleaned == texts[menus[0].doc_id].split("\n")[1]
 
 
-def test_language_model_tells_held_out_texts_apart(spark):
-    rng = np.random.default_rng(5)
-    other = lambda: " ".join("".join(rng.choice(list("pqrstuvwxy"), 6)) for _ in range(60))
-    texts = [_random_text(rng, 60) if i % 2 else other() for i in range(300)]
-    docs = _docs(spark, [*texts, *ODD])
-    model = language_model.learn(docs, (F.col("doc_id") < 200) & (F.col("doc_id") % 2 == 1))
-    scores = dict(docs.select("doc_id", language_model.scorer(docs, model)("text")).collect())
-    assert min(scores[i] for i in range(201, 300, 2)) > max(scores[i] for i in range(200, 300, 2))
 def test_all_lines_of_a_template_are_boilerplate(spark):
     rng = np.random.default_rng(6)
     template = [_random_text(rng, 4) for _ in range(20)]
@@ -217,4 +209,21 @@ def test_all_lines_of_a_template_are_boilerplate(spark):
     assert all(len(r.boilerplate) == 20 and r.own_words == 15 for r in rows)
 
 
+def test_language_model_tells_held_out_texts_apart(spark):
+    rng = np.random.default_rng(5)
+    other = lambda: " ".join("".join(rng.choice(list("pqrstuvwxy"), 6)) for _ in range(60))
+    texts = [_random_text(rng, 60) if i % 2 else other() for i in range(300)]
+    docs = _docs(spark, [*texts, *ODD])
+    model = language_model.learn(docs, (F.col("doc_id") < 200) & (F.col("doc_id") % 2 == 1))
+    scores = dict(language_model.scores(docs, model).collect())
+    assert min(scores[i] for i in range(201, 300, 2)) > max(scores[i] for i in range(200, 300, 2))
     assert scores[300] == scores[301] == 0.0
+
+
+def test_language_model_scores_do_not_depend_on_the_table(spark):
+    rng = np.random.default_rng(8)
+    docs = _docs(spark, [*(_random_text(rng, 40) for _ in range(60)), *ODD])
+    learnt = docs.where("doc_id >= 10")  # the others have sequences and contexts that were never counted
+    whole, part, none = (dict(language_model.scores(docs, language_model.learn(learnt, F.col("doc_id") % 2 == 1, table_entries=n)).collect()) for n in (10**6, 500, 0))
+    assert len(whole) == 60 + len(ODD) and any(whole.values())
+    assert part == pytest.approx(whole) and none == pytest.approx(whole)
