@@ -16,6 +16,7 @@ from tarmac.llm.licenses import find_licences
 from tarmac.llm.near_duplicates import near_duplicate_classes
 from tarmac.llm.packing import pack_documents
 from tarmac.llm.quality import judge_quality
+from tarmac.llm.source_divergence import source_divergence
 from tarmac.llm.toxicity import toxicity
 from tarmac.llm.url_rules import judge_urls
 from tarmac.operators.relational import sized_broadcast
@@ -107,3 +108,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return pack_documents(_table(spark, source_dir, "documents"))
+
+
+def source_wording(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence(_table(spark, source_dir, "documents"))
