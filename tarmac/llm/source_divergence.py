@@ -1,7 +1,11 @@
 """How the wording of each source differs from that of other sources, and which terms it uses more than its language.
 
-Texts are factored into chunks, the runs between white space.  Each task counts the chunks of its documents, so that
-every different chunk is taken apart into terms once for the whole corpus, and its terms are joined back to the counts.
+Texts are factored into chunks, the runs between white space.  Each task counts the chunks of its documents; the counts
+of every different chunk then meet, so that it is taken apart into terms once for the whole corpus, and the terms take
+over its counts.
+
+A term only counts if it stands in at least three documents.  For that, a set of documents is described by its size up
+to three, its first and its last document, which stays exact however often sets are merged.
 """
 
 from __future__ import annotations
@@ -14,73 +18,140 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.storage import stored
 from tarmac.llm.words import blocks
 from tarmac.operators.relational import checkpointed, sized_broadcast
 
-#: A term is any run of letters A-Z and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Documents of a language that a term must stand in.
 LEAST_DOCUMENTS = 3
 #: Terms reported for each source.
 TOP_TERMS = 200
 
-_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _GROUP = ["lang", "source"]
+_SET = ["n", "documents", "first", "last"]
+_SET_DDL = "n long, documents long, first long, last long"
+#: Characters that no term has; terms are runs of letters A-Z and of characters beyond ASCII.
+_OUTSIDE = "".join(chr(i) for i in range(128) if not chr(i).isalpha())
 _BLOCK_BYTES = 1 << 20
 _HELD_ROWS = 1 << 19
 _PAIRS = 1 << 21
 
 
-def _merged(parts: list[pa.Table]) -> pa.Table:
-    """Chunk counts with one row for each group and chunk."""
-    sums = [("n", "sum"), ("documents", "sum"), ("first", "min"), ("last", "max")]
-    found = pa.concat_tables(parts).group_by([*_GROUP, "chunk"], use_threads=False).aggregate(sums)
-    return found.select([*_GROUP, "chunk", *(f"{c}_{how}" for c, how in sums)]).rename_columns([*_GROUP, "chunk", *(c for c, _ in sums)])
+def _codes(columns: list[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """A number for each row, equal for rows with equal values in all ``columns``."""
+    code = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        encoded = column.dictionary_encode()
+        code = code * max(1, len(encoded.dictionary)) + encoded.indices.to_numpy()
+    return code
+
+
+def _merged(parts: list[pa.Table], keys: list[str]) -> pa.Table:
+    """All ``parts`` with one row for equal ``keys``: occurrences summed up, sets of documents united."""
+    table = pa.concat_tables([p.select([*keys, *_SET]) for p in parts])
+    if not len(table):
+        return table
+    code = _codes([table[k] for k in keys])
+    order = np.argsort(code, kind="stable")
+    starts = np.flatnonzero(np.diff(code[order], prepend=code[order[0]] - 1))
+    n, size, first, last = (table[c].to_numpy()[order] for c in _SET)
+    low, high = np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)
+    lengths = np.diff(np.append(starts, len(order)))
+    least, most = np.repeat(low, lengths), np.repeat(high, lengths)
+    between = ((first > least) & (first < most)) | ((last > least) & (last < most))
+    many = np.maximum.reduceat(np.where(between, 3, size), starts)
+    values = [np.add.reduceat(n, starts), np.where(many > 2, 3, 1 + (low != high)), low, high]
+    kept = table.select(keys).take(pa.array(order[starts]))
+    return pa.table([*kept.columns, *map(pa.array, values)], names=[*keys, *_SET])
+
+
+def _in_bounded_parts(parts: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """All ``parts`` merged as far as a bounded number of rows allows."""
+    held: list[pa.Table] = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) > _HELD_ROWS:
+            held = [_merged(held, keys)]
+            if len(held[0]) > _HELD_ROWS // 2:
+                yield from held.pop().to_batches(10_000)
+    if held:
+        yield from _merged(held, keys).to_batches(10_000)
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks counted in each document, then summed for all documents of a group that the task has read."""
+    """Chunks of the documents of each group, in small letters and without outer characters that no term has."""
+
+    def parts() -> Iterator[pa.Table]:
+        for batch in batches:
+            for at, texts in blocks(batch.column("text"), _BLOCK_BYTES):
+                lists = pc.ascii_split_whitespace(texts)
+                every = pc.list_flatten(lists).dictionary_encode()
+                small = pc.ascii_trim(pc.ascii_lower(every.dictionary), _OUTSIDE)
+                row = pc.list_parent_indices(lists)
+                own = batch.slice(at, len(texts))
+                document, one = own.column("document").take(row), pa.array(np.ones(len(row), np.int64))
+                found = pa.table([*(own.column(c).take(row) for c in _GROUP), small.take(every.indices), one, one, document, document], names=[*_GROUP, "chunk", *_SET])
+                yield _merged([found.filter(pc.field("chunk") != "")], [*_GROUP, "chunk"])
+
+    return _in_bounded_parts(parts(), [*_GROUP, "chunk"])
+
+
+def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms with the counts of their chunks; rows come sorted by chunk."""
+
+    def parts() -> Iterator[pa.Table]:
+        last = pa.array([], pa.string()), pa.array([], pa.list_(pa.string()))
+        for batch in batches:
+            chunks = batch.column("chunk").dictionary_encode()
+            fresh = chunks.dictionary.slice(int(len(last[0]) > 0 and last[0][0] == chunks.dictionary[0]))
+            known = pa.concat_arrays([last[1].slice(0, len(chunks.dictionary) - len(fresh)), pc.split_pattern_regex(fresh, r"[\x00-\x40\x5B-\x60\x7B-\x7F]+")])
+            last = chunks.dictionary.slice(len(chunks.dictionary) - 1), known.slice(len(known) - 1)
+            terms = known.take(chunks.indices)
+            rows = batch.select([*_GROUP, *_SET]).take(pc.list_parent_indices(terms))
+            yield pa.table([pc.list_flatten(terms), *rows.columns], names=["term", *_GROUP, *_SET])
+
+    return _in_bounded_parts(parts(), [*_GROUP, "term"])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term of a language that enough documents have, with its occurrences by source; rows come sorted by both."""
+
+    def finished(rows: pa.Table) -> pa.RecordBatch:
+        rows = _merged([rows], ["lang", "term", "source"])
+        whole = _merged([rows], ["lang", "term"])
+        code = _codes([rows["lang"], rows["term"]])
+        order = np.argsort(code, kind="stable")
+        sizes = np.diff(np.append(np.flatnonzero(np.diff(code[order], prepend=-1)), len(order)))
+        inside = rows.take(pa.array(order))
+        users = pa.StructArray.from_arrays([inside[c].combine_chunks() for c in ("source", "n")], names=["source", "n"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), users)
+        found = pa.table([whole["lang"], whole["term"], whole["n"], lists], names=["lang", "term", "in_lang", "users"])
+        return found.filter(pc.greater_equal(whole["documents"], LEAST_DOCUMENTS)).combine_chunks()
+
     held: list[pa.Table] = []
     for batch in batches:
-        for at, texts in blocks(batch.column("text"), _BLOCK_BYTES):
-            chunks = pc.ascii_split_whitespace(texts)
-            every = pa.table({"row": pc.list_parent_indices(chunks), "chunk": pc.list_flatten(chunks)}).filter(pc.field("chunk") != "")
-            counted = every.group_by(["row", "chunk"], use_threads=False).aggregate([([], "count_all")])
-            own = batch.slice(at, len(texts))
-            of = lambda name: own.column(name).take(counted["row"].combine_chunks())
-            one = pa.array(np.ones(len(counted), np.int64))
-            held.append(_merged([pa.table({**{c: of(c) for c in _GROUP}, "chunk": counted["chunk"], "n": counted["count_all"], "documents": one, "first": of("document"), "last": of("document")})]))
-            if sum(map(len, held)) > _HELD_ROWS:
-                held = [_merged(held)]
-                if len(held[0]) > _HELD_ROWS // 2:
-                    yield from held.pop().to_batches()
+        held.append(pa.table(batch).select(["lang", "term", "source", *_SET]))
+        if sum(map(len, held)) > _HELD_ROWS // 8:
+            rows = pa.concat_tables(held)
+            open_term = pc.and_(pc.equal(rows["term"], rows["term"][-1]), pc.equal(rows["lang"], rows["lang"][-1]))
+            held = [_merged([rows.filter(open_term)], ["lang", "term", "source"])]
+            if len(closed := rows.filter(pc.invert(open_term))):
+                yield from finished(closed).to_batches(10_000)
     if held:
-        yield from _merged(held).to_batches()
+        yield from finished(pa.concat_tables(held)).to_batches(10_000)
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, documents`` of every term of ``docs`` (``lang, source, text`` without nulls).
+    """``lang, term, in_lang, users`` of every term that enough documents of a language have.
 
-    ``n`` are all its occurrences.  ``documents`` is exact below three, else some number from three on: for that, the
-    first and the last document of each chunk are enough.
+    ``docs`` has ``lang, source, text`` without nulls.  ``in_lang`` are all occurrences in the language, ``users`` those
+    in each source that has the term.
     """
     rows = docs.select(*_GROUP, "text", F.monotonically_increasing_id().alias("document"))
-    in_tasks = rows.mapInArrow(_count_chunks, "lang string, source string, chunk string, n long, documents long, first long, last long")
-    sums = (F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last"))
-    chunks = checkpointed(in_tasks.groupBy(*_GROUP, "chunk").agg(*sums))
-
-    small = F.translate("chunk", _CAPITALS, _SMALL)
-    terms = chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all(small, F.lit(TERM), F.lit(0))).alias("term"))
-    terms = terms.groupBy("chunk", "term").agg(F.count(F.lit(1)).alias("times"))
-    # two chunks of one term may stand in the same document, so documents are counted by their numbers
-    seen = F.array(F.struct(F.col("first").alias("document"), (F.col("n") * F.col("times")).alias("n")), F.struct(F.col("last").alias("document"), F.lit(0).cast("long").alias("n")))
-    seen = F.when((F.col("documents") == 2), seen).otherwise(F.slice(seen, 1, 1))
-    return (
-        chunks.join(terms, "chunk")
-        .select(*_GROUP, "term", "documents", F.inline(seen))
-        .groupBy(*_GROUP, "term", "document").agg(F.sum("n").alias("n"), F.max("documents").alias("documents"))
-        .groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.greatest(F.max("documents"), F.count(F.lit(1))).alias("documents"))
-    )
+    chunks = rows.mapInArrow(_count_chunks, f"lang string, source string, chunk string, {_SET_DDL}")
+    terms = chunks.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_take_apart, f"lang string, source string, term string, {_SET_DDL}")
+    return terms.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(_gather, "lang string, term string, in_lang long, users array<struct<source: string, n: long>>")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -172,8 +243,7 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
     its own; a source without terms still has its distances; an empty table gives no rows.
     """
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = term_counts(texts).groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("in_lang"), F.collect_list(F.struct("source", "n")).alias("users"))
-    kept = checkpointed(counted.where(F.col("documents") >= LEAST_DOCUMENTS).drop("documents"))
+    kept = stored(term_counts(texts))
 
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("in_lang").alias("lang_total"))
     totals = kept.select("lang", F.inline("users")).groupBy(*_GROUP).agg(F.sum("n").alias("total"))
@@ -181,7 +251,7 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
     groups = checkpointed(groups.withColumn("zero", _share(F.lit(0), F.col("total"), F.col("terms"))))
 
     shares = kept.select("lang", "term", "in_lang", F.inline("users")).join(sized_broadcast(groups), _GROUP)
-    uses = checkpointed(shares.select(*_GROUP, "term", "zero", _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"), _share(F.col("in_lang"), F.col("lang_total"), F.col("terms")).alias("q")))
+    uses = shares.select(*_GROUP, "term", "zero", _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"), _share(F.col("in_lang"), F.col("lang_total"), F.col("terms")).alias("q"))
 
     ranked = lambda rows: rows.withColumn("rank", F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item")))
     pairs = ranked(_pair_distances(groups, uses)).withColumn("part", F.lit("pair"))
