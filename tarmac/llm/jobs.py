@@ -1,15 +1,17 @@
 """The corpus operators as jobs over a folder of tables, each ``(spark, source_dir) -> DataFrame``.
 
 ``source_dir`` holds ``documents`` (``doc_id, text, lang, source``), ``labels`` (``doc_id, quality, toxic``),
-``benchmark`` (``item_id, text``) and ``pages`` (``page_id, url, html``) as Parquet datasets.
+``benchmark`` (``item_id, text``), ``pages`` (``page_id, url, html``) and ``embeddings`` (``vec_id, embedding``) as
+Parquet datasets.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language_model
+from tarmac.llm import language_model, whitening
 from tarmac.llm.chat import format_chats, parse_chat, unescape
 from tarmac.llm.contamination import contaminated
 from tarmac.llm.licenses import find_licences
@@ -113,3 +115,32 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_wording(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distances between the sources of each language, and the terms that set each source apart."""
     return source_divergence(_table(spark, source_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the leading principal components, one row for each of them.
+
+    Entries are first rounded down to a grid of 1/64; those beyond 2**46 count as that far out.  Vectors that are null,
+    have null or infinite entries, or another length than most are left out.  Without variance there are no components
+    and thus no rows.
+    """
+    table = _table(spark, source_dir, "embeddings")
+    vectors = table.where(whitening.usable(F.col("embedding")))
+    length = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    on_grid = lambda c: F.floor(F.greatest(F.least(c.cast("double") * 64, F.lit(2.0**52)), F.lit(-(2.0**52)))) + 1_000_000
+    vectors = vectors.where(F.size("embedding") == (length["length"] if length else 0)).select("vec_id", F.transform("embedding", on_grid).alias("x"))
+
+    model = whitening.learn(vectors, "x")
+    columns = ["vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"]
+    if not len(model.values):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    placed = vectors.select("vec_id", whitening.squared_deviation("x", model.sums).alias("deviation"), whitening.whitened("x", model).alias("places"))
+    check = whitening.covariance(placed, "places", whitening.sum_up(placed, "places"))
+    shares = F.array(*(F.lit(float(v / model.variance)) for v in model.values))
+    rows = placed.select("vec_id", "deviation", F.posexplode("places").alias("place", "whitened")).withColumns({
+        "component": F.col("place") + 1,
+        "n": F.lit(model.sums.n).cast("long"),
+        "explained": F.get(shares, F.col("place")),
+        "identity_error": F.lit(float(np.abs(check - np.eye(len(check))).max())),
+    })
+    return rows.select(*columns)
