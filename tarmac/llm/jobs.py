@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language_model, whitening
+from tarmac.llm import language_id, language_model, whitening
 from tarmac.llm.chat import format_chats, parse_chat, unescape
 from tarmac.llm.contamination import contaminated
 from tarmac.llm.licenses import find_licences
@@ -144,3 +144,11 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
         "identity_error": F.lit(float(np.abs(check - np.eye(len(check))).max())),
     })
     return rows.select(*columns)
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of them."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = language_id.identify(docs, language_id.learn(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits", "found.accepted")
