@@ -14,7 +14,7 @@ from tarmac.plans import flights as fl
 from tarmac.plans import rentals as rt
 from tarmac.plans import seasons
 from tarmac.plans.legs import flight_legs as pair_movements
-from tarmac.sources.landing import land_raw, read_landed
+from tarmac.sources.landing import land, land_raw
 from tarmac.sources.published import read_published
 from tarmac.sources.raw import header_report, require_headers
 from tarmac.sources.warehouse import export_csv, read_csv_export
@@ -87,7 +87,7 @@ def flights_daily_refresh(spark: SparkSession, source_dir: str, landing_dir: str
     """Daily full reload of the flight domain: land the raw extracts, then replace both tables.
 
     The tables are built from the landed copies, so the load reads exactly what
-    was landed.  Every step overwrites, so a rerun after a stop at any point
+    was landed, also while other runs land or load.  A rerun after a stop at any point
     leaves the same two tables as one clean run.  The headers of all extracts are
     checked before anything is written.
     """
@@ -105,11 +105,10 @@ def _replace_tables(spark: SparkSession, sources: dict[str, DataFrame], landing_
     landing = (landing_dir or c.landing_dir(spark)).rstrip("/")
     for name, df in sources.items():
         require_headers(df, fl.AIRPORT_HEADERS if name == c.AIRPORT_LIST else fl.MOVEMENT_HEADERS, name)
-    land_raw(spark, sources, landing)
+    landed = land(spark, sources, landing)
     wh = c.flight_warehouse(spark)
-    extracts = [read_landed(spark, landing, name) for name in c.FLIGHT_EXTRACTS]
-    stored_flights = wh.save_overwrite(fl.clean_flights(extracts), FLIGHT_TABLE)
-    stored_airports = wh.save_overwrite(fl.clean_airports(read_landed(spark, landing, c.AIRPORT_LIST)), AIRPORT_TABLE)
+    stored_flights = wh.save_overwrite(fl.clean_flights([landed[name] for name in c.FLIGHT_EXTRACTS]), FLIGHT_TABLE)
+    stored_airports = wh.save_overwrite(fl.clean_airports(landed[c.AIRPORT_LIST]), AIRPORT_TABLE)
     return {FLIGHT_TABLE: stored_flights, AIRPORT_TABLE: stored_airports}
 
 

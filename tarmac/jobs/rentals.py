@@ -11,7 +11,7 @@ from tarmac.plans import flights as fl
 from tarmac.plans import positions, prices
 from tarmac.plans import rentals as rt
 from tarmac.session import shared_dir
-from tarmac.sources.landing import land_raw, read_landed
+from tarmac.sources.landing import land
 from tarmac.sources.published import read_published
 from tarmac.sources.raw import require_headers
 
@@ -58,11 +58,8 @@ def _replace_table(spark: SparkSession, sources: dict[str, DataFrame], landing_d
     landing = (landing_dir or c.landing_dir(spark)).rstrip("/")
     require_headers(sources[c.LISTINGS], rt.VEHICLE_HEADERS, c.LISTINGS)
     require_headers(sources[c.STATE_LIST], rt.STATE_HEADERS, c.STATE_LIST)
-    land_raw(spark, sources, landing)
-    table = rt.rental_analytics(
-        rt.clean_vehicles(read_landed(spark, landing, c.LISTINGS)),
-        rt.clean_states(read_landed(spark, landing, c.STATE_LIST)),
-    )
+    landed = land(spark, sources, landing)
+    table = rt.rental_analytics(rt.clean_vehicles(landed[c.LISTINGS]), rt.clean_states(landed[c.STATE_LIST]))
     return c.rental_warehouse(spark).save_overwrite(table, RENTAL_TABLE)
 
 

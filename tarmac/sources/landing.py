@@ -2,8 +2,8 @@
 
 Each source is copied as-is (same headers, same strings byte for byte, NULL and
 empty string kept apart, repeats kept) into ``landing_dir/<source>.parquet``, replacing
-the previous copy.  Parquet keeps raw headers with spaces, dots or accents, so
-nothing is renamed on landing.
+the previous copy (see :mod:`tarmac.sources.versions`).  Parquet keeps raw headers with
+spaces, dots or accents, so nothing is renamed on landing.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.session import qualified
+from tarmac.sources.versions import current_version, new_version
 
 
 def landed_path(landing_dir: str, source: str) -> str:
@@ -22,24 +23,29 @@ def landed_path(landing_dir: str, source: str) -> str:
     return f"{landing_dir.rstrip('/')}/{source}.parquet"
 
 
-def land_raw(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: str) -> DataFrame:
-    """Copy each named source into the landing area and report its row count.
+def land(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: str) -> dict[str, DataFrame]:
+    """Copy each named source into the landing area and return the copies.
 
-    The overwrite commits through Spark's output committer, so a rerun after a
-    stopped run leaves exactly one complete copy per source.  Counts are read
-    back from the landed copies, which proves each copy is complete and readable.
-    A source that is read from its own landed copy stays as it is.
+    They stay as they are while other runs land the same sources.  A source that is
+    read from its own landed copy is not copied again.
     """
+    landed = {}
     for source, df in sources.items():
-        if reads_from(spark, df, landed_path(landing_dir, source)):
-            continue
-        df.write.mode("overwrite").parquet(landed_path(landing_dir, source))
-    counts = [
-        read_landed(spark, landing_dir, source).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(source).alias("source"), "rows"
-        )
-        for source in sources
-    ]
+        base = landed_path(landing_dir, source)
+        if not reads_from(spark, df, base):
+            path = new_version(base)
+            df.write.parquet(path)
+            df = spark.read.schema(df.schema).parquet(path)
+        landed[source] = df
+    return landed
+
+
+def land_raw(spark: SparkSession, sources: dict[str, DataFrame], landing_dir: str) -> DataFrame:
+    """Land each named source and report its row count.
+
+    Counts are read back from the landed copies, which proves each copy is complete and readable.
+    """
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(source).alias("source"), "rows") for source, df in land(spark, sources, landing_dir).items()]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -51,4 +57,5 @@ def reads_from(spark: SparkSession, df: DataFrame, path: str) -> bool:
 
 
 def read_landed(spark: SparkSession, landing_dir: str, source: str) -> DataFrame:
-    return spark.read.parquet(landed_path(landing_dir, source))
+    """The latest complete copy of a source."""
+    return spark.read.parquet(current_version(spark, landed_path(landing_dir, source)))

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.sources.versions import current_version
+
 
 class MissingHeadersError(ValueError):
     """A raw extract lacks headers its load needs; raised before anything is written."""
@@ -57,7 +59,7 @@ def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame
     base = f"{source_dir.rstrip('/')}/{name}"
     if name.endswith(".csv"):
         return read_semicolon_csv(spark, base)
-    df = spark.read.parquet(f"{base}.parquet")
+    df = spark.read.parquet(current_version(spark, f"{base}.parquet"))
     return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 

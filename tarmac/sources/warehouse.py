@@ -1,22 +1,28 @@
 """Warehouse tables in the session catalog, written as Parquet.
 
-Every table is written with an explicit location under the warehouse root, so
-an overwrite also works after a restart of an in-memory catalog (where the
-folder exists but the catalog has no entry for it).  Overwrites go through
-Spark's file commit protocol: a rerun after a failed or stopped run replaces
-whatever the earlier attempt left behind.
+Every table has its own folder under the warehouse root, so it is found again
+after a restart of an in-memory catalog.  A table is replaced by writing a new
+version beside the old one (see :mod:`tarmac.sources.versions`) and pointing the
+catalog to it: runs at the same time don't disturb each other, and a stopped run
+changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.session import warehouse_dir
 from tarmac.sources.landing import reads_from
+from tarmac.sources.versions import current_version, new_version
+
+#: Threads of one application change the catalog one after another.
+_CATALOG = Lock()
 
 
 @dataclass(frozen=True)
@@ -55,14 +61,29 @@ class Warehouse:
         if reads_from(self.spark, df, self.location(table)):
             raise ValueError(f"{self.database}.{table} can't be replaced by rows read from itself")
         self._ensure_database()
-        if partition_by:
-            df = clustered(df, partition_by)
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(table))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        writer.saveAsTable(f"{self.database}.{table}")
-        self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        return self.table(table)
+        path, writer = new_version(self.location(table)), (clustered(df, partition_by) if partition_by else df).write
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        self._point_to(table, path, df, partition_by)
+        return self._read(path, df)
+
+    def _read(self, path: str, df: DataFrame) -> DataFrame:
+        """The files in ``path`` with the columns and types of ``df``."""
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _point_to(self, table: str, path: str, df: DataFrame, partition_by: list[str] | None) -> None:
+        """Let the catalog's table read the files in ``path``; those of other versions stay."""
+        name = self.qualified(table)
+        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        with _CATALOG:
+            try:
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                self.spark.sql(f"CREATE TABLE {name} ({df.schema.toDDL()}) USING parquet {parts} LOCATION '{path}'")
+                if partition_by:
+                    self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            except AnalysisException as error:
+                # another application has just registered its own version
+                if error.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND"):
+                    raise
 
     def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> DataFrame:
         """Overwrite only the partitions that occur in ``df``; every other partition stays.
@@ -73,13 +94,14 @@ class Warehouse:
         nothing.  The existing table is never read, so the merge costs only the
         size of the new data.
         """
+        path = current_version(self.spark, self.location(table))
         (
             clustered(df, partition_by)
             .write.mode("overwrite")
             .format("parquet")
             .partitionBy(*partition_by)
             .option("partitionOverwriteMode", "dynamic")
-            .save(self.location(table))
+            .save(path)
         )
         # Dynamic overwrite never removes a partition, so registering the
         # folders found on storage brings the catalog up to date.
@@ -94,7 +116,7 @@ class Warehouse:
 
     def stored(self, table: str) -> DataFrame:
         """Read a table from its folder, also in a session whose catalog doesn't know it yet."""
-        return self.spark.read.parquet(self.location(table))
+        return self.spark.read.parquet(current_version(self.spark, self.location(table)))
 
 
 def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
