@@ -9,6 +9,7 @@ silently swap values when two extracts order their headers differently.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,23 +22,28 @@ class MissingHeadersError(ValueError):
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a delimited file with a header row; every column is a nullable string.
+    """Read delimited files with a header row; every column is a nullable string.
 
     No schema inference: types are decided by the loads.  ``escape='"'`` keeps a
     quoted field with doubled quotes in one piece, and a byte-order mark before
-    the header is dropped by the UTF-8 decoder.  Quoted fields may hold line breaks,
-    so one file is read by one task: publish large extracts as folders of files.
+    the header is dropped.  Quoted fields may hold line breaks.  A file that has any is
+    read by one task; all others are split between tasks, however large they are.
     """
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
-        .csv(path)
-    )
+    options = {"header": True, "sep": sep, "quote": '"', "escape": '"', "inferSchema": False, "mode": "PERMISSIVE"}
+    reader = spark.read.options(**options)
+    broken = broken_rows(spark, path)
+    whole, others = ([file for file, odd in broken.items() if odd == wanted] for wanted in (True, False))
+    if not whole:
+        return reader.csv(path)
+    rows = spark.read.options(**options, multiLine=True).csv(whole)
+    return rows.unionByName(reader.csv(others)) if others else rows
+
+
+def broken_rows(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Whether a quoted field of a delimited file goes on in the next line: then some line has an odd number of quotes."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    odd = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return {unquote(r["file"]): r["odd"] for r in lines.groupBy("file").agg(F.bool_or(odd).alias("odd")).collect()}  # a row per file
 
 
 def read_semicolon_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -47,6 +47,25 @@ def test_csv_readers_keep_text_whole(spark):
     assert rows(read_comma_csv(spark, os.path.join(folder, "b.csv"))) == [("Austin, TX", "45")]
 
 
+def test_large_files_are_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    # Made-up reports: one with plain and doubled quotes, one with a line break inside a field.
+    lines = [f'{i};"a ""quoted"" name";x' for i in range(20_000)]
+    (tmp_path / "plain file.csv").write_text("\n".join(["\ufeffn;name;note", *lines]), encoding="utf-8")
+    (tmp_path / "broken files").mkdir()
+    (tmp_path / "broken files" / "a.csv").write_text('n;name;note\n1;"two\nlines";x\n', encoding="utf-8")
+    (tmp_path / "broken files" / "b.csv").write_text('n;name;note\n2;one;\n', encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        plain = read_semicolon_csv(spark, f"{tmp_path}/plain file.csv")
+        assert plain.rdd.getNumPartitions() > 4
+        assert plain.columns == ["n", "name", "note"]
+        assert plain.agg(F.count_distinct("n"), F.count_distinct("name"), F.max("name")).first() == (20_000, 1, 'a "quoted" name')
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(rows(read_semicolon_csv(spark, f"{tmp_path}/broken files"))) == [("1", "two\nlines", "x"), ("2", "one", None)]
+
+
 def test_union_by_name_aligns_reordered_extracts(spark):
     a = spark.createDataFrame([("1", "x"), ("1", "x")], "p string, q string")
     b = spark.createDataFrame([("y", "2")], "q string, p string")
