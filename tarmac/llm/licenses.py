@@ -1,9 +1,10 @@
 """Licence notices in whole texts, found through a positional index of rare words.
 
 The index lists, for every word of the licence templates, where it stands in which template.  Each place in a text
-where a template's word stands says where the template would begin, and the template is compared with the text there.
-The words that fewest documents of the corpus have are looked up first, and so many of them that no place where
-enough of the template stands is missed.  A licence is only reported if its key phrase stands there.
+where a template's word stands says where the template would begin.  Of the licence words that a text has, those that
+fewest documents of the corpus have are looked up, so many that two of them agree on every place where enough of the
+template stands.  The template is compared with the text at such places only, and a licence is only reported if its key
+phrase stands there.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ class LicenceIndex:
         self.templates = [(label, _hashes(key), _hashes(text)) for label, key, text in TEMPLATES]
         self.phrases = [(_hashes(phrase), label) for phrase, label in PHRASES.items()]
         self.vocabulary = np.unique(np.concatenate([t[2] for t in self.templates] + [p[0] for p in self.phrases]))
-        self.postings = [(np.searchsorted(self.vocabulary, key), np.searchsorted(self.vocabulary, text)) for _, key, text in self.templates]
+        self.postings = [np.searchsorted(self.vocabulary, text) for _, _, text in self.templates]
         self.filter = np.zeros(1 << 16, bool)
         self.filter[self.vocabulary >> np.uint64(48)] = True
 
@@ -64,22 +65,26 @@ class LicenceIndex:
         present = np.zeros(len(self.vocabulary), bool)
         present[word] = True
         found: dict[str, float] = {}
-        for (label, key, template), (key_words, kinds) in zip(self.templates, self.postings, strict=True):
-            keys = phrase_places(text, key) if present[key_words].all() else ()
-            if not len(keys):
+        for (label, key, template), kinds in zip(self.templates, self.postings, strict=True):
+            here = np.flatnonzero(present[kinds])
+            least = int(np.ceil(LEAST_MATCH * len(template) - 1e-9))
+            if len(here) < least:
                 continue
-            # the words left out are too few to make a match without one of those looked up
-            rarest = np.argsort(-rarity[kinds], kind="stable")[: len(template) - int(LEAST_MATCH * len(template)) + 1]
-            begins = np.unique(np.concatenate([at[word == kinds[q]] - q for q in rarest.tolist()]))
-            key_at = np.append(keys, len(text) + len(template))[np.searchsorted(keys, np.maximum(begins, 0))]
-            begins = begins[key_at + len(key) <= begins + len(template)]
+            # the words left out are too few to make a match without two of those looked up
+            rarest = here[np.argsort(-rarity[kinds[here]], kind="stable")][: len(here) - least + 2]
+            begins, agreeing = np.unique(np.concatenate([at[word == kinds[q]] - q for q in rarest.tolist()]), return_counts=True)
+            begins = begins[agreeing > 1]
             same = np.zeros(len(begins), np.int64)
-            for q, w in enumerate(template):
+            for q, w in enumerate(template if len(begins) else ()):
                 place = begins + q
                 same += (text[np.clip(place, 0, len(text) - 1)] == w) & (place >= 0) & (place < len(text))
-            match = float(same.max(initial=0)) / len(template)
-            if match >= max(LEAST_MATCH, found.get(label, 0.0)):
-                found[label] = match
+            begins, same = begins[same >= least], same[same >= least]
+            if len(begins):
+                keys = np.append(phrase_places(text, key), len(text) + len(template))
+                with_key = keys[np.searchsorted(keys, np.maximum(begins, 0))] + len(key) <= begins + len(template)
+                match = float(same[with_key].max(initial=0)) / len(template)
+                if match > found.get(label, 0.0):
+                    found[label] = match
         return found
 
 

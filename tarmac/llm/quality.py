@@ -1,7 +1,7 @@
 """Quality rules for documents, with line frequencies counted across the documents of each host.
 
-Lines that stand in many different documents of one host are boilerplate.  They are removed, and documents that
-hardly have words of their own left are rejected, as are documents that repeat themselves.  All work is done by
+Lines that stand in a large part of the different documents of one host are boilerplate.  They are removed, and documents
+that mostly consist of them are rejected, as are documents that repeat themselves.  All work is done by
 built-in functions.
 """
 
@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.relational import checkpointed
+from tarmac.operators.relational import checkpointed, sized_broadcast
 
-#: A line is boilerplate if over so many different documents of its host have it.
-LINE_LIMIT = 100
-#: A document is depleted if boilerplate leaves it fewer words than this.
-LEAST_OWN_WORDS = 3
+#: A line is boilerplate if over this part of the different documents of its host have it, and over so many of them.
+LINE_SHARE = 0.05
+LINE_LIMIT = 10
+#: A document is depleted if boilerplate leaves it less than this part of its words.
+LEAST_OWN_WORDS = 0.5
 #: Documents need so many words, and at most this share of them in repeated five-word windows.
 LEAST_WORDS = 10
 MOST_REPEATED = 0.2
@@ -81,16 +82,18 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(" \t\r\x0b\x0c"))), "[0-9]+", "0"))
 
 
-def _frequent_lines(facts: DataFrame, limit: int) -> DataFrame:
-    """``host, line`` of the lines that over ``limit`` different documents of the host have.
+def _frequent_lines(facts: DataFrame, limit: int, share: float) -> DataFrame:
+    """``host, line`` of the lines that over ``limit`` different documents and over ``share`` of those of the host have.
 
     Copies of a document must not make its lines look frequent, so documents with the same text count once.
     """
+    hosts = facts.select("host", "copy").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("all"))
     lines = facts.select("host", "copy", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
-    return lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > limit).select("host", "line")
+    counted = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > limit)
+    return counted.join(sized_broadcast(hosts), "host").where(F.col("documents") > share * F.col("all")).select("host", "line")
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", line_limit: int = LINE_LIMIT) -> DataFrame:
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", line_limit: int = LINE_LIMIT, line_share: float = LINE_SHARE) -> DataFrame:
     """One row per document with its measures and verdict.
 
     Returns ``doc_id``, the measures of :func:`text_measures`, ``base_failed`` (under ten words, or over a fifth of
@@ -104,7 +107,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("copy"), text_measures(text).alias("m"), lines.alias("lines"))
         .select("doc_id", "host", "copy", "m.*", "lines")
     )
-    frequent = checkpointed(_frequent_lines(facts, line_limit))
+    frequent = checkpointed(_frequent_lines(facts, line_limit, line_share))
     found = (
         facts.select("doc_id", "host", F.explode(F.array_distinct("lines.line")).alias("line"))
         .join(frequent, ["host", "line"])
@@ -117,7 +120,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .select(facts["*"], F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"))
         .withColumn("own_words", F.col("n_words") - removed)
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & ((F.size("boilerplate") == 0) | (F.col("own_words") >= LEAST_OWN_WORDS)))
+        .withColumn("kept", ~F.col("base_failed") & ((F.size("boilerplate") == 0) | (F.col("own_words") >= LEAST_OWN_WORDS * F.col("n_words"))))
         .drop("host", "copy", "lines")
     )
 

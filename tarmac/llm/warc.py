@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.relational import checkpointed, sized_broadcast
@@ -39,21 +39,33 @@ def _record(kind: str, record_id: Column, fields: list[Column], content_type: st
     return F.concat(F.lit(_VERSION), head, *content)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``number`` of each among those with the same ``own`` id; only repeated ones are shuffled."""
+    repeated = checkpointed(rows.groupBy("own").agg(F.count(F.lit(1)).alias("times")).where("times > 1"))
+    if repeated.isEmpty():
+        return rows.withColumn("number", F.lit(1))
+    marked = rows.join(sized_broadcast(repeated), "own", "left")
+    number = F.row_number().over(Window.partitionBy("own").orderBy("url"))
+    once, more = marked.where("times is null").withColumn("number", F.lit(1)), marked.where("times is not null").withColumn("number", number)
+    return once.unionByName(more).drop("times")
+
+
 def write_archives(captures: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z", least_bytes: int = 0) -> None:
     """Write ``captures`` (``capture_id`` long, ``url``, ``payload`` binary) as gzipped archives under ``path``.
 
     Of captures with equal payloads of at least ``least_bytes`` bytes, the one with the smallest id is written as a
     response and the others as revisits of it, without the payload.  A null payload is empty; line breaks in a URL
-    are left out.  ``date`` is that of all records.
+    are left out.  ``date`` is that of all records.  Repeated rows are captures of their own.
     """
     rows = captures.select("capture_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"), F.coalesce("payload", F.lit(b"")).alias("payload")).withColumn("digest", payload_digest(F.col("payload")))
+    rows = _numbered(rows.withColumn("own", _urn(F.lit("capture"), F.col("capture_id").cast("string"), "digest")))
     repeated = checkpointed(
         rows.where(F.octet_length("payload") >= least_bytes).select("digest", "capture_id").groupBy("digest").agg(F.min("capture_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
     )
-    rows = rows.join(sized_broadcast(repeated), "digest", "left").withColumn("revisit", F.coalesce(F.col("first") != F.col("capture_id"), F.lit(False)))
+    rows = rows.join(sized_broadcast(repeated), "digest", "left").withColumn("revisit", F.col("first").isNotNull() & ((F.col("first") != F.col("capture_id")) | (F.col("number") > 1)))
 
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_LINE))
-    own = _urn(F.lit("capture"), F.col("capture_id").cast("string"), "digest")
+    own = F.when(F.col("number") > 1, _urn("own", F.col("number").cast("string"))).otherwise(F.col("own"))
     common = [line("WARC-Date", F.lit(date)), line("WARC-Target-URI", F.col("url"))]
     digest = line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")))
     beside = line("WARC-Concurrent-To", own)
@@ -138,3 +150,25 @@ def assemble(records: DataFrame) -> DataFrame:
         part(["response", "revisit"], "record_id", "type", "refers_to", "target_uri", "date", "payload_digest", "http_head", "payload").alias("response"),
         part(["metadata"], "record_id", "payload").alias("metadata"),
     )
+
+
+def captured_payloads(records: DataFrame) -> DataFrame:
+    """One row per capture of :func:`write_archives` with the payload that it had, also where it revisits another one.
+
+    Returns ``capture_id, payload_bytes, payload_digest, record_type, refers_to``, the last being the id of the capture
+    that a revisit refers to.
+    """
+    capture_id = F.regexp_extract(F.col("metadata.payload").cast("string"), r"capture-id: (-?\d+)", 1).cast("long")
+    payload = F.col("response.payload")
+    captures = checkpointed(
+        assemble(records).select("capture_key", capture_id.alias("capture_id"), "response.type", "response.refers_to", F.octet_length(payload).cast("long").alias("bytes"), payload_digest(payload).alias("digest"))
+    )
+    originals = captures.where("type = 'response'").select(F.col("capture_key").alias("refers_to"), F.col("capture_id").alias("original"), F.col("bytes").alias("full_bytes"), F.col("digest").alias("full_digest"))
+    revisit = F.col("type") == "revisit"
+    return captures.join(originals, "refers_to", "left").select(
+        "capture_id",
+        F.when(revisit, F.col("full_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("full_digest")).otherwise(F.col("digest")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.col("original").alias("refers_to"),
+    )
