@@ -4,7 +4,7 @@ Each stage gets what the stage before it kept, written as Parquet and read again
 ``documents``; the last returns the packed pieces.  Run all of it with :func:`run`.
 
 Documents are told apart by ``doc_id``.  Rows without one go in the first stage; rows that share one are judged
-together, and stay if any of them passes.  Null texts count as empty and fail the quality rules.  An empty table
+together, stay if any of them passes, and are cut down to one with the near duplicates.  Null texts count as empty and fail the quality rules.  An empty table
 gives an empty result.
 """
 
@@ -21,6 +21,7 @@ from tarmac.llm.near_duplicates import near_duplicate_classes
 from tarmac.llm.packing import pack_documents
 from tarmac.llm.quality import judge_quality, without_lines
 from tarmac.llm.toxicity import toxicity
+from tarmac.operators.relational import checkpointed
 from tarmac.session import shared_dir
 
 
@@ -29,7 +30,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     verdicts = judge_quality(docs).where("kept").groupBy("doc_id").agg(F.first("boilerplate").alias("boilerplate"))
     kept = docs.alias("d").join(verdicts.alias("v"), F.col("d.doc_id") == F.col("v.doc_id"))
     text = without_lines(F.col("d.text"), F.col("v.boilerplate"))
-    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return kept.select(*(changed.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns))
 
 
@@ -42,7 +45,12 @@ def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates: the one with the smallest id."""
     firsts = near_duplicate_classes(docs).select(F.col("class_id").alias("doc_id")).distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    repeated = checkpointed(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    one = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(F.struct(*(F.col(f"`{c}`") for c in docs.columns)), F.coalesce("text", F.lit(""))).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(one.select("row.*"))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
