@@ -12,7 +12,8 @@ from tarmac.jobs.common import AIRPORT_TABLE, MONTHLY_TABLE
 from tarmac.operators.quality import profile_tables
 from tarmac.plans import flights as fl
 from tarmac.plans import rentals as rt
-from tarmac.plans import seasons
+from tarmac.plans import periods, seasons
+from tarmac.plans.journeys import earliest_arrivals
 from tarmac.plans.legs import flight_legs as pair_movements
 from tarmac.sources.landing import land, land_raw
 from tarmac.sources.published import read_published
@@ -331,3 +332,12 @@ def passenger_km_by_airline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flight_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     return pair_movements(c.flights(spark, source_dir))
+
+
+def earliest_arrivals_from_aer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When a traveller from Aeroparque could reach each airport, day by day."""
+    return earliest_arrivals(flight_legs(spark, source_dir), "AER")
+
+
+def airport_traffic_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    return periods.airport_traffic_periods(c.flights(spark, source_dir))

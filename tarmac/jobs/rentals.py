@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.jobs import common as c
 from tarmac.jobs.common import RENTAL_TABLE
 from tarmac.plans import flights as fl
-from tarmac.plans import positions, prices
+from tarmac.plans import fleets, positions, prices
 from tarmac.plans import rentals as rt
 from tarmac.session import shared_dir
 from tarmac.sources.landing import land
@@ -248,3 +248,7 @@ def daily_rate_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
     model = c.rental_warehouse(spark).save_overwrite(prices.learn_daily_rates(rentals), PRICE_TABLE)
     listings = rentals.select("owner_id", "state", "make", "model", "type", "year", "fuelType", "rating", "rate_daily")
     return prices.suggest_daily_rates(listings, model)
+
+
+def models_held_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleets.models_held_together(c.rentals(spark, source_dir))
