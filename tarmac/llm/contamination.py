@@ -5,23 +5,27 @@ words at those positions.  The seeds of the benchmark and of the documents are j
 fixes how a benchmark item lies on a document, and the words around it are then compared one by one, allowing
 for substitutions.
 
-The benchmark goes to the executors in blocks of bounded size, and each block is held against all documents, so
-documents are never shuffled and any size of benchmark is covered.
+The benchmark goes to the executors in blocks of bounded size, one after another, and each block is held against all
+documents.  So documents are never shuffled, and no executor holds more than one block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.storage import stored
 from tarmac.llm.words import blocks, powers, words
+from tarmac.operators.relational import sized_broadcast
 
-#: Masks over windows of words; 1 marks the positions that must agree.  Any passage that counts (see :func:`overlaps`)
+#: Masks over windows of words; 1 marks the positions that must agree.  Any passage that counts (see :func:`contaminated`)
 #: has a window that agrees with one of them, wherever its changed words stand.
 MASKS = ("1111011", "110010111", "1110100011", "10101111", "11011101")
 #: Bytes of benchmark text that are sent to the executors at once.
@@ -138,20 +142,33 @@ def _benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_by
         yield SeedIndex(rows.column("id").to_pylist(), rows.column("text").to_pylist())
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> Column:
-    """Column of the benchmark passages found in each text of ``docs``.
+def _found(docs: DataFrame, index: SeedIndex, text: Column) -> tuple[Broadcast, Column]:
+    """Passages of one block of the benchmark in each text, and the block as sent to the executors."""
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    return shared, F.arrow_udf(_search(shared), _FOUND)(text)
+
+
+def contaminated(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", into: str = "benchmark_overlaps", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``docs`` with the benchmark passages found in each text as column ``into``, in place of any column of this name.
 
     Each overlap has ``item_id, first_word, n_words, n_same``: where it begins in the text (in words from 0), its
     length and how many words agree.  It counts if at least 13 words, or four fifths of a shorter item, agree in a
     stretch where over four words in five do.  Case and punctuation don't matter.  Items under eight words are
     never found; null items and null or empty texts have no overlap, nor has anything with an empty benchmark.
     """
-    context = docs.sparkSession.sparkContext
     text = F.col(f"`{text_col}`").cast("string")
-    parts = [F.arrow_udf(_search(context.broadcast(index)), _FOUND)(text) for index in _benchmark_blocks(benchmark, item_id_col, item_text_col, block_bytes)]
-    return reduce(F.concat, parts) if len(parts) > 1 else parts[0]
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` with :func:`overlaps` as column ``benchmark_overlaps``, in place of any column of this name."""
-    return docs.withColumn("benchmark_overlaps", overlaps(docs, benchmark, **options))
+    parts = _benchmark_blocks(benchmark, item_id_col, item_text_col, block_bytes)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return docs.withColumn(into, _found(docs, first, text)[1])
+    # each block has a job of its own, of which only the texts with passages are kept, by two hashes
+    keys, tables = [F.xxhash64(text).alias("_one"), F.xxhash64(F.lit(1), text).alias("_other")], []
+    for index in chain((first, second), parts):
+        shared, found = _found(docs, index, text)
+        tables.append(stored(docs.select(*keys, found.alias("_found")).where(F.size("_found") > 0).distinct()))
+        shared.destroy()
+    together = reduce(DataFrame.unionByName, tables).groupBy("_one", "_other").agg(F.array_sort(F.flatten(F.collect_list("_found"))).alias("_found"))  # at most one list per block
+    joined = docs.withColumns({"_one": keys[0], "_other": keys[1]}).join(sized_broadcast(together), ["_one", "_other"], "left")
+    return joined.withColumn(into, F.coalesce("_found", F.array().cast(_FOUND))).drop("_one", "_other", "_found")
