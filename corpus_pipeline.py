@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.contamination import overlaps
+from tarmac.llm.contamination import contaminated
 from tarmac.llm.jobs import TOXIC
 from tarmac.llm.near_duplicates import near_duplicate_classes
 from tarmac.llm.packing import pack_documents
@@ -56,7 +56,7 @@ def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.where(F.size(overlaps(docs, benchmark)) == 0)
+    return contaminated(docs, benchmark, into="_overlaps").where(F.size("_overlaps") == 0).drop("_overlaps")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
