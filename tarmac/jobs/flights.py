@@ -56,16 +56,19 @@ def flight_table_day_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     overwrite, so days absent from the newer extract are never touched and
     merging the same extract again changes nothing.
     """
-    wh = c.flight_warehouse(spark)
-    older = fl.clean_flights([c.raw(spark, source_dir, c.FLIGHT_EXTRACTS[0])])
-    wh.save_overwrite(older, DAILY_TABLE, partition_by=["fecha"])
+    store_flight_days(spark, c.raw(spark, source_dir, c.FLIGHT_EXTRACTS[0]))
     return merge_flight_days(spark, c.raw(spark, source_dir, c.FLIGHT_EXTRACTS[1]))
 
 
-def merge_flight_days(spark: SparkSession, extract: DataFrame) -> DataFrame:
+def store_flight_days(spark: SparkSession, extract: DataFrame, table: str = DAILY_TABLE) -> DataFrame:
+    """Start the daily table ``table`` anew from a raw movement extract."""
+    return c.flight_warehouse(spark).save_overwrite(fl.clean_flights([extract]), table, partition_by=["fecha"])
+
+
+def merge_flight_days(spark: SparkSession, extract: DataFrame, table: str = DAILY_TABLE) -> DataFrame:
     """Merge a raw movement extract into the stored daily table: it replaces the days it contains, and no others."""
     newer = fl.clean_flights([extract])
-    merged = c.flight_warehouse(spark).replace_partitions(newer.select(*[col for col in fl.FLIGHT_COLUMNS if col != "fecha"], "fecha"), DAILY_TABLE, ["fecha"])
+    merged = c.flight_warehouse(spark).replace_partitions(newer.select(*[col for col in fl.FLIGHT_COLUMNS if col != "fecha"], "fecha"), table, ["fecha"])
     return merged.select(*fl.FLIGHT_COLUMNS)
 
 

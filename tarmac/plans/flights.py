@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.casts import day_first_date, hour_of_day, plain_float, truncated_int
@@ -174,9 +174,14 @@ def load_rejects(extracts: dict[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------------- headline reports
 
 
-def flights_in_period(flights: DataFrame, start: str = "2021-12-01", end: str = "2022-01-31") -> DataFrame:
+def _movements(counted: str | None) -> Column:
+    """Number of movements: rows, or the sum of column ``counted`` where a row stands for several movements."""
+    return F.coalesce(F.sum(counted), F.lit(0)).cast("bigint") if counted else F.count(F.lit(1))
+
+
+def flights_in_period(flights: DataFrame, start: str = "2021-12-01", end: str = "2022-01-31", counted: str | None = None) -> DataFrame:
     """Number of movements (take-offs and landings, repeats included) dated within [start, end]."""
-    return filter_date_range(flights, "fecha", start, end).agg(F.count(F.lit(1)).alias("vuelos"))
+    return filter_date_range(flights, "fecha", start, end).agg(_movements(counted).alias("vuelos"))
 
 
 def airline_passengers(
@@ -248,6 +253,7 @@ def top_aircraft(
     k: int = 10,
     departures: bool = False,
     count_name: str = "count",
+    counted: str | None = None,
 ) -> DataFrame:
     """Named aircraft models with most movements at airports of the given provinces.
 
@@ -263,7 +269,7 @@ def top_aircraft(
     places = airports.where(F.col("provincia").isin(*provinces)).select("aeropuerto")
     # Pre-aggregate per airport and model before the join: the join then sees
     # distinct (airport, model) pairs instead of movements.
-    per_airport = rows.groupBy("aeropuerto", "aeronave").agg(F.count(F.lit(1)).alias("n"))
+    per_airport = rows.groupBy("aeropuerto", "aeronave").agg(_movements(counted).alias("n"))
     joined = per_airport.join(sized_broadcast(places), "aeropuerto")
     totals = joined.groupBy("aeronave").agg(F.sum("n").cast("bigint").alias(count_name))
     return top_k(totals, count_name, k, ["aeronave"])
@@ -504,21 +510,16 @@ def approx_passenger_quantiles_by_airline(flights: DataFrame) -> DataFrame:
 
 
 def approx_top_routes(flights: DataFrame, k: int = 10) -> DataFrame:
-    """The k most frequent take-off routes, in one pass with bounded memory per task.
-
-    Take-offs are counted per route with Spark's partial aggregation: every
-    task combines its rows into at most one counter per distinct route (and
-    spills beyond its memory share), so only those counters are shuffled and
-    the merged table is bounded by the number of routes, not of movements.
-    The counts are exact, which meets any error bound asked of an estimate,
-    and the ranking is a bounded top-k.  Ties go to the smaller origin, then
-    destination.
+    """The k most frequent take-off routes, estimated in one pass with bounded memory.
+
+    Each task keeps a frequent-items sketch of its take-offs, and only these sketches are merged, however many routes
+    there are.  Counts are off by less than 0.1% of all take-offs, and exact while all routes fit into the sketch.  Ties
+    go to the smaller origin, then destination.
     """
-    counts = (
-        takeoff_rows(flights)
-        .groupBy(F.col("aeropuerto").alias("origin"), F.col("origen_destino").alias("destination"))
-        .agg(F.count(F.lit(1)).alias("approx_departures"))
-    )
+    route = F.to_json(F.array("aeropuerto", "origen_destino"))
+    tracked = takeoff_rows(flights).select(route.alias("route")).agg(sketches.frequent_items("route").alias("found"))
+    codes = F.from_json("item", "array<string>")
+    counts = tracked.select(F.inline("found")).select(codes[0].alias("origin"), codes[1].alias("destination"), F.col("count").alias("approx_departures"))
     return top_k(counts, "approx_departures", k, ["origin", "destination"])
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.jobs import common as c
+from tarmac.operators import sketches
 from tarmac.plans import flights as fl
 from tarmac.plans import rentals as rt
 
@@ -72,6 +73,15 @@ def test_approx_top_routes(spark, root, which):
             assert route in returned
 
 
+def test_frequent_items_stay_within_their_bound(spark):
+    # 40,000 rare values and three frequent ones, tracked by a sketch of 1,000
+    rows = spark.range(60_000).select(F.when(F.col("id") < 20_000, (F.col("id") % 3)).otherwise(F.col("id")).cast("string").alias("x"))
+    found = {r.item: r["count"] for r in rows.agg(sketches.frequent_items("x", 1000).alias("f")).selectExpr("inline(f)").collect()}
+    assert len(found) <= 1000
+    for x in "012":
+        assert abs(found[x] - 20_000 / 3) <= 3.5 / 1000 * 60_000
+
+
 @pytest.mark.parametrize("which", [0, 1])
 def test_approx_rental_sketches(spark, root, which):
     rentals = c.rentals(spark, sources(root)[which])
