@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.jobs import common as c
 from tarmac.jobs.common import RENTAL_TABLE
 from tarmac.plans import flights as fl
-from tarmac.plans import fleets, positions, prices
+from tarmac.plans import fleets, nearby, positions, prices
 from tarmac.plans import rentals as rt
 from tarmac.session import shared_dir
 from tarmac.sources.landing import land
@@ -252,3 +252,7 @@ def daily_rate_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def models_held_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleets.models_held_together(c.rentals(spark, source_dir))
+
+
+def comparable_listings_nearby(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nearby.comparable_listings_nearby(c.rentals(spark, source_dir))
