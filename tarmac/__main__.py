@@ -16,13 +16,14 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from tarmac.jobs import flight_days
 from tarmac.jobs import flights as flight_jobs
 from tarmac.jobs import rentals as rental_jobs
 from tarmac.jobs import reports as report_jobs
 from tarmac.streaming import flights as flight_streams
 from tarmac.streaming import rentals as rental_streams
 
-MODULES = (flight_jobs, rental_jobs, report_jobs, flight_streams, rental_streams)
+MODULES = (flight_jobs, flight_days, rental_jobs, report_jobs, flight_streams, rental_streams)
 
 
 def available_jobs() -> dict:
