@@ -5,21 +5,19 @@ smallest under its own hash, in the order in which they stand in the text, so it
 as an edit distance does.  Texts that share a sketch are candidates; an alignment of their words then decides.
 
 Exact copies are put together first, so a group of copies counts as one text.  Within a bucket of equal sketches
-texts are held against a few others, never all against all: first against the one with the smallest id and the most
-central one, which shares its sketches with most texts.  What is still apart then meets texts that were linked in the
-round before, and so on while that still pays.  So copies that only resemble a common origin come together as soon as one
-of them has met it.  Texts that resemble only few others of a large group, and barely, may stay apart.
+texts are first held against the one with the smallest id or the most central one, which shares its sketches with most
+texts.  What is still apart then meets the texts of other classes whose words are most alike: first one, then ever more,
+until all pairs of a bucket that are in different classes have met.  So no link between texts that share a sketch is lost.  Most of these pairs need no alignment, as a few bits per text show that too many words differ.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.words import Words, blocks, mix, words
@@ -30,8 +28,11 @@ from tarmac.operators.relational import checkpointed, sized_broadcast
 SHINGLE = 5
 SKETCHES = 12
 SIMILARITY = 0.8
-#: Rounds go on while over this part of their comparisons links two texts.
-LEAST_YIELD = 0.05
+#: A text meets so many times more texts of other classes in each further round.
+MORE_PARTNERS = 8
+#: Words of 64 bits that sum up the words of a text, and texts of a bucket that are held against each other at once.
+PARITIES = 16
+BLOCK = 2048
 
 _ROUND = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,58 +154,104 @@ def alignment_similarity(a: Text, b: Text, least: float = SIMILARITY) -> float:
     return similarity if similarity >= least else 0.0
 
 
-def _compare(one: pa.Array, other: pa.Array) -> pa.Array:
-    def read(text: pa.Array) -> Text:
-        shingles, _, found = _shingles(text)
-        return Text(found.hashes, shingles)
+def _read(texts: pa.Array) -> list[Text]:
+    out = []
+    for _, block in blocks(texts):
+        shingles, starts, found = _shingles(block)
+        out += [Text(found.hashes[a:b], shingles[c:d]) for a, b, c, d in zip(found.bounds, found.bounds[1:], starts, starts[1:], strict=False)]
+    return out
+
 
+def _compare(one: pa.Array, other: pa.Array) -> pa.Array:
     out = []
-    last: tuple[str | None, Text | None] = (None, None)
-    for i in range(len(one)):
-        text = one[i].as_py()
-        if last[1] is None or text != last[0]:  # pairs come sorted by their first text
-            last = (text, read(one.slice(i, 1)))
-        out.append(alignment_similarity(last[1], read(other.slice(i, 1))))
+    for begin in range(0, len(one), 512):
+        left, right = (texts.slice(begin, 512).dictionary_encode() for texts in (one, other))  # texts recur in several pairs
+        a, b = _read(left.dictionary), _read(right.dictionary)
+        out += [alignment_similarity(a[i], b[j]) for i, j in zip(left.indices.to_pylist(), right.indices.to_pylist(), strict=True)]
     return pa.array(out, pa.float64())
 
 
+def _summary(texts: pa.Array) -> pa.Array:
+    """Per text: its number of words, and for each of some bins whether an odd number of its words falls into it.
+
+    Two texts differ in at least as many words as they have different bits.
+    """
+    sizes, parities = [np.zeros(0, np.int64)], [np.zeros((0, PARITIES), np.uint64)]
+    for _, block in blocks(texts):
+        found = words(block)
+        size = np.diff(found.bounds)
+        bins = np.repeat(np.arange(len(size)), size) * (64 * PARITIES) + (mix(found.hashes) % np.uint64(64 * PARITIES)).astype(np.int64)
+        odd = np.bincount(bins, minlength=len(size) * 64 * PARITIES) & 1
+        sizes.append(size)
+        parities.append(np.packbits(odd.astype(np.uint8)).view(np.uint64).reshape(len(size), PARITIES))
+    bits = [row.tobytes() for row in np.concatenate(parities)]
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes), pa.int64()), pa.array(bits, pa.binary())], names=["n_words", "bits"])
+
+
 def _shared_buckets(buckets: DataFrame) -> DataFrame:
-    """``key, node, rank`` for keys of several nodes; central nodes, which share large buckets, have high ranks."""
+    """``key, node, size, rank`` for keys of several nodes; central nodes, which share large buckets, have high ranks."""
     sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = checkpointed(buckets.join(sizes, "key"))
     # whole numbers, so that the sum does not depend on the order of rows
     central = shared.groupBy("node").agg(F.sum(F.round(F.log2("size") * 1000).cast("long")).alias("weight"))
-    return checkpointed(shared.join(central, "node").select("key", "node", (F.shiftleft("weight", 20) + F.pmod(F.xxhash64("key", "node"), F.lit(1 << 20))).alias("rank")))
+    return checkpointed(shared.join(central, "node").select("key", "node", "size", (F.shiftleft("weight", 20) + F.pmod(F.xxhash64("key", "node"), F.lit(1 << 20))).alias("rank")))
 
 
 def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs ``first < node`` to compare: every node of a bucket with its smallest and its most central one."""
+    """Pairs ``first < node`` to compare first: nodes with the smallest and the most central one of their buckets.
+
+    In buckets of up to three nodes these are all pairs.  In larger ones each node only meets the two of those that share
+    most buckets with it.
+    """
     heads = shared.groupBy("key").agg(F.min("node").alias("smallest"), F.max_by("node", "rank").alias("central"))
-    return _pairs(shared, heads.select("key", F.explode(F.array_distinct(F.array("smallest", "central"))).alias("head")))
+    met = shared.join(heads.select("key", F.explode(F.array_distinct(F.array("smallest", "central"))).alias("head")), "key").where("node != head")
+    met = met.groupBy("node", "head").agg(F.count(F.lit(1)).alias("buckets"), F.min("size").alias("size"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("buckets"), "head"))
+    pairs = met.withColumn("place", place).where("size <= 3 or place <= 2")
+    return pairs.select(F.least("head", "node").alias("first"), F.greatest("head", "node").alias("node")).distinct()
 
 
-def _pairs(shared: DataFrame, heads: DataFrame) -> DataFrame:
-    pairs = shared.join(heads, "key").where("node != head")
-    return pairs.select(F.least("head", "node").alias("first"), F.greatest("head", "node").alias("node")).distinct()
+def _apart(open_buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key, node, class_id, size`` of the buckets whose nodes are in several classes."""
+    classed = open_buckets.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("class_id"))
+    mixed = classed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    return checkpointed(classed.join(mixed.where("least != most").select("key", "size"), "key"))
 
 
-def _further_pairs(shared: DataFrame, links: DataFrame, latest: DataFrame, number: int) -> DataFrame:
-    """Pairs that are still apart: nodes of a bucket with four nodes that the last round linked there.
+def _pairs_apart(apart: DataFrame, summaries: DataFrame, partners: int) -> DataFrame:
+    """Pairs ``first < node`` of a bucket that are in different classes and may be similar, and whether there are ``more``.
 
-    Labels are only passed on twice, enough for nodes around a common one; an old label costs a needless comparison.
+    Each node outside the largest class of its bucket gets its ``partners`` most similar ones.  Large buckets are dealt into
+    blocks, of which every two meet on their own.
     """
-    both = links.select(F.inline(F.array(F.struct(F.col("src").alias("node"), F.col("dst").alias("other")), F.struct(F.col("dst").alias("node"), F.col("src").alias("other")))))
-    near = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("label"))
-    label = both.join(near.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("label").alias("group"))
-    grouped = shared.join(label, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    linked = latest.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("linked", F.lit(True))
-    grouped = grouped.join(linked, "node", "left")
-    one = F.when(F.col("linked"), F.struct("node", "group"))
-    draws = [F.struct(F.col("linked").isNotNull(), F.xxhash64("node", F.lit(4 * number + i)), "node") for i in range(3)]
-    heads = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.array(F.max_by(one, F.struct(F.col("linked").isNotNull(), "rank")), *(F.max_by(one, d) for d in draws)).alias("heads"))
-    heads = heads.where("least != most and heads[0] is not null").select("key", F.explode(F.array_distinct("heads")).alias("head"))
-    pairs = grouped.join(heads, "key").where(F.col("group") != F.col("head.group"))
-    return pairs.select(F.least("head.node", "node").alias("first"), F.greatest("head.node", "node").alias("node")).distinct()
+
+    def search(table: pa.Table) -> pa.Table:
+        node, group, size = (table[c].to_numpy() for c in ("node", "class_id", "n_words"))
+        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, PARITIES)
+        names, which, members = np.unique(group, return_inverse=True, return_counts=True)
+        outside = np.flatnonzero(which != np.argmax(members))
+        found = [np.zeros((3, 0), np.int64)]
+        for begin in range(0, len(outside), 256):
+            one = outside[begin : begin + 256]
+            differing = np.zeros((len(one), len(node)), np.int64)
+            for i in range(PARITIES):
+                differing += np.bitwise_count(bits[one, i][:, None] ^ bits[None, :, i])
+            both = size[one][:, None] + size[None, :]
+            need = SIMILARITY / (1 + SIMILARITY) * both
+            fits = (group[one][:, None] != group[None, :]) & (np.minimum(size[one][:, None], size[None, :]) >= need - 1e-6) & (differing <= both - 2 * need + 1e-6)
+            ratio = np.where(fits, differing / np.maximum(both, 1), np.inf)
+            best = np.argpartition(ratio, partners, axis=1)[:, :partners] if partners < len(node) else np.broadcast_to(np.arange(len(node)), ratio.shape)
+            left, place = np.nonzero(np.take_along_axis(fits, best, axis=1))
+            found.append(np.stack([node[one[left]], node[best[left, place]], fits.sum(axis=1)[left] > partners]))
+        pairs = np.concatenate(found, axis=1)
+        return pa.table({"first": pairs[:2].min(axis=0), "node": pairs[:2].max(axis=0), "more": pairs[2] > 0})
+
+    blocks_of = F.ceil(F.col("size") / BLOCK)
+    dealt = apart.withColumn("blocks", blocks_of).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("blocks = 1 or block != other")
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    found = dealt.join(summaries, "node").select("key", "low", "high", "node", "class_id", "n_words", "bits").groupBy("key", "low", "high")
+    return found.applyInArrow(search, "first long, node long, more boolean").groupBy("first", "node").agg(F.max("more").alias("more"))
 
 
 def _grouped(links: DataFrame) -> DataFrame:
@@ -238,22 +285,34 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ids = sized_broadcast(shared.select(F.col("node").alias("doc_id")).distinct())
     candidates = checkpointed(texts.join(ids, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
 
-    def compared(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        pairs = checkpointed(pairs)
+    def compared(pairs: DataFrame) -> DataFrame:
         both = pairs.join(candidates.select(F.col("doc_id").alias("node"), "text"), "node").join(
             candidates.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text")), "first"
         )
         similarity = F.arrow_udf(_compare, "double")("first_text", "text")
         linked = both.select(F.col("first").alias("src"), F.col("node").alias("dst"), similarity.alias("similarity")).where("similarity > 0")
-        return checkpointed(linked.select("src", "dst")), pairs
-
-    links = latest = compared(_first_pairs(shared))[0]
-    for number in count(1):
-        latest, tried = compared(_further_pairs(shared, links, latest, number))
-        links = links.unionByName(latest)
-        if latest.count() <= LEAST_YIELD * tried.count():
-            break
-    groups = _grouped(links)
+        return checkpointed(linked.select("src", "dst"))
+
+    tried = checkpointed(_first_pairs(shared))
+    links = compared(tried)
+    groups = checkpointed(_grouped(links))
+    # in buckets of up to three nodes all pairs have met
+    apart = _apart(shared.where("size > 3"), groups)
+    open_nodes = apart.select(F.col("node").alias("doc_id")).distinct()
+    summary = F.arrow_udf(_summary, "struct<n_words: long, bits: binary>")("text")
+    summaries = checkpointed(candidates.join(open_nodes, "doc_id").select(F.col("doc_id").alias("node"), summary.alias("s")).select("node", "s.*"))
+    partners, more = 1, True
+    while more:
+        pairs = checkpointed(_pairs_apart(apart, summaries, partners))
+        more = pairs.agg(F.max("more")).first()[0]
+        untried = checkpointed(pairs.select("first", "node").join(tried, ["first", "node"], "left_anti"))
+        latest = compared(untried)
+        if not latest.isEmpty():
+            links = links.unionByName(latest)
+            groups = checkpointed(_grouped(links))
+            apart = _apart(apart, groups)
+        tried = tried.unionByName(untried)
+        partners *= MORE_PARTNERS
     named = checkpointed(copies.join(groups, "node", "left").select("whole", "sketches", "n", F.coalesce("component", "node").alias("class_id")))
     sizes = named.groupBy("class_id").agg(F.sum("n").alias("class_size"))
     return sketches.join(named.join(sizes, "class_id"), ["whole", "sketches"]).select("doc_id", "class_id", "class_size")

@@ -49,3 +49,16 @@ def test_recall_against_all_pairs(spark):
                 found += classes[i] == classes[j]
         assert all(classes[i] != classes[j] for j in range(i // 6 * 6))
     assert linked > 200 and found >= 0.95 * linked
+
+
+def test_links_inside_a_bucket_of_other_texts(spark):
+    # made up: all texts share a long passage; besides it, each resembles only one other, without a common run of five words
+    rng = np.random.default_rng(7)
+    passage = _words(rng, 170)
+    texts = []
+    for i in range(40):
+        own = _words(rng, 30)
+        changed = [f"new{i}x{at}" if at % 5 == 0 else w for at, w in enumerate(own)]
+        texts += [(2 * i, " ".join(passage + own)), (2 * i + 1, " ".join(passage + changed))]
+    classes = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id, r.class_size) for r in classes} == {(i, i // 2 * 2, 2) for i in range(80)}
