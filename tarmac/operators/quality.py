@@ -16,14 +16,34 @@ from tarmac.functions.text import squeeze_upper, strip_accents
 from tarmac.operators.relational import sized_broadcast
 
 
+#: Bits that mark the hashes of repeated rows: 32 MB on every task, however many rows there are.
+MARKS = 1 << 28
+
+
+def maybe_repeated(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` that may occur more than once in ``columns``: all that do, and a few others.
+
+    Only a hash per row is shuffled to find them.
+    """
+    place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in columns]), F.lit(MARKS)) + 1
+    hashes = df.select(F.xxhash64(*[F.col(f"`{c}`") for c in columns]).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    marked = hashes.where("_n > 1").select((F.pmod("_hash", F.lit(MARKS)) + 1).alias("_place"))
+    marks = marked.groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    placed = df.withColumn("_place", place).withColumn("_bucket", F.bitmap_bucket_number("_place")).withColumn("_bit", F.bitmap_bit_position("_place"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    found = placed.join(F.broadcast(marks), "_bucket").where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+    return found.select(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def repeated_rows(df: DataFrame, columns: Sequence[str], out_names: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows that occur at least twice, compared on ``columns`` as exact values.
 
     NULL equals NULL here (grouping semantics).  ``copies`` is the number of
     occurrences.  ``out_names`` renames the compared columns in the output.
+    Rows that occur once are left out before whole rows are shuffled.
     """
     names = list(out_names) if out_names else list(columns)
-    grouped = df.groupBy([F.col(f"`{c}`").alias(n) for c, n in zip(columns, names)]).agg(
+    grouped = maybe_repeated(df, columns).groupBy([F.col(f"`{c}`").alias(n) for c, n in zip(columns, names)]).agg(
         F.count(F.lit(1)).alias("copies")
     )
     return grouped.where(F.col("copies") >= 2)

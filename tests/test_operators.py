@@ -10,6 +10,7 @@ from tarmac.operators.cleaning import (
     TableSpec,
     rename_columns,
 )
+from tarmac.operators.quality import maybe_repeated, repeated_rows
 from tarmac.operators.relational import (
     bottom_k,
     filter_date_range,
@@ -90,3 +91,13 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert not has_at_most(small, 4)
     assert not has_at_most(small, 5, max_bytes=40)
     assert has_at_most(spark.createDataFrame([], "s string"), 0)
+
+
+def test_rows_that_occur_once_are_left_out_before_rows_are_grouped(spark):
+    once = [(f"a{i}", None if i % 2 else f"b{i}") for i in range(2000)]
+    often = [("x", None), (None, "x"), (None, None), ("x", "x")]
+    df = spark.createDataFrame([*once, *often, *often, often[0]], "a string, `b.c` string")
+    kept = [tuple(row) for row in maybe_repeated(df, ["a", "b.c"]).collect()]
+    assert len(kept) < 50 and set(often) <= set(kept)
+    found = {tuple(row) for row in repeated_rows(df, ["a", "b.c"], ["a", "b"]).collect()}
+    assert found == {(*row, 3 if row == often[0] else 2) for row in often}
