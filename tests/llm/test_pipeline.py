@@ -22,3 +22,15 @@ def test_stage_on_unusual_rows(spark, root, number):
     if number < len(corpus_pipeline.STAGES) - 1:
         assert kept.columns == unusual.columns
         assert kept.select("id", "benchmark_overlaps").distinct().collect() == [(1, 2)]
+
+
+def test_one_text_stays_of_two_that_only_share_a_common_passage_with_others(spark):
+    # made up: each text resembles one other; they have no run of five words in common that the rest lacks
+    passage = [f"common{i}" for i in range(170)]
+    texts = []
+    for i in range(40):
+        own = [f"own{i}x{at}" for at in range(30)]
+        changed = [f"new{i}x{at}" if at % 5 == 0 else w for at, w in enumerate(own)]
+        texts += [(2 * i, " ".join(passage + own)), (2 * i + 1, " ".join(passage + changed))]
+    kept = corpus_pipeline.distinct(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
