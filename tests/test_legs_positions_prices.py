@@ -53,6 +53,12 @@ def test_legs_match_plain_pairing(spark, root, folder):
     assert Counter(tuple(r) for r in flights.flight_legs(spark, source).collect()) == legs_by_hand(movements)
 
 
+def test_legs_of_busy_routes_match_plain_pairing(spark, root):
+    movements = c.flights(spark, os.path.join(root, "sf0.001"))
+    expected = legs_by_hand([tuple(r) for r in movements.select(*FLIGHT_COLUMNS).collect()])
+    assert Counter(tuple(r) for r in flight_legs(movements, busy_rows=3).collect()) == expected
+
+
 def test_legs_on_a_busy_route(spark):
     # movements made up for the test: a take-off every 7 minutes, landings 50 minutes later, some missing
     start = dt.datetime(2021, 3, 1)
