@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.words import Words, blocks, mix, words
 from tarmac.operators.graph import connected_components
-from tarmac.operators.relational import checkpointed, sized_broadcast
+from tarmac.operators.relational import checkpointed, compacted, sized_broadcast
 
 #: Words of a shingle, sketches of a text, and the similarity from which texts are near duplicates.
 SHINGLE = 5
@@ -203,7 +203,8 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     In buckets of up to three nodes these are all pairs.  In larger ones each node only meets the two of those that share
     most buckets with it.
     """
-    heads = shared.groupBy("key").agg(F.min("node").alias("smallest"), F.max_by("node", "rank").alias("central"))
+    central = F.when(F.first("size") > 3, F.max_by("node", "rank")).otherwise(F.max("node"))  # of three nodes, two different ones meet the rest
+    heads = shared.groupBy("key").agg(F.min("node").alias("smallest"), central.alias("central"))
     met = shared.join(heads.select("key", F.explode(F.array_distinct(F.array("smallest", "central"))).alias("head")), "key").where("node != head")
     met = met.groupBy("node", "head").agg(F.count(F.lit(1)).alias("buckets"), F.min("size").alias("size"))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("buckets"), "head"))
@@ -215,7 +216,7 @@ def _apart(open_buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """``key, node, class_id, size`` of the buckets whose nodes are in several classes."""
     classed = open_buckets.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("class_id"))
     mixed = classed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
-    return checkpointed(classed.join(mixed.where("least != most").select("key", "size"), "key"))
+    return compacted(classed.join(mixed.where("least != most").select("key", "size"), "key"))
 
 
 def _pairs_apart(apart: DataFrame, summaries: DataFrame, partners: int) -> DataFrame:
@@ -291,11 +292,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         )
         similarity = F.arrow_udf(_compare, "double")("first_text", "text")
         linked = both.select(F.col("first").alias("src"), F.col("node").alias("dst"), similarity.alias("similarity")).where("similarity > 0")
-        return checkpointed(linked.select("src", "dst"))
+        return compacted(linked.select("src", "dst"))
 
-    tried = checkpointed(_first_pairs(shared))
+    tried = compacted(_first_pairs(shared))
     links = compared(tried)
-    groups = checkpointed(_grouped(links))
+    groups = compacted(_grouped(links))
     # in buckets of up to three nodes all pairs have met
     apart = _apart(shared.where("size > 3"), groups)
     open_nodes = apart.select(F.col("node").alias("doc_id")).distinct()
@@ -303,13 +304,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     summaries = checkpointed(candidates.join(open_nodes, "doc_id").select(F.col("doc_id").alias("node"), summary.alias("s")).select("node", "s.*"))
     partners, more = 1, True
     while more:
-        pairs = checkpointed(_pairs_apart(apart, summaries, partners))
+        pairs = compacted(_pairs_apart(apart, summaries, partners))
         more = pairs.agg(F.max("more")).first()[0]
-        untried = checkpointed(pairs.select("first", "node").join(tried, ["first", "node"], "left_anti"))
+        untried = compacted(pairs.select("first", "node").join(tried, ["first", "node"], "left_anti"))
         latest = compared(untried)
         if not latest.isEmpty():
             links = links.unionByName(latest)
-            groups = checkpointed(_grouped(links))
+            groups = compacted(_grouped(links))
             apart = _apart(apart, groups)
         tried = tried.unionByName(untried)
         partners *= MORE_PARTNERS

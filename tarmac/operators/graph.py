@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.relational import checkpointed
+from tarmac.operators.relational import checkpointed, compacted
 
 
 _materialise = checkpointed
@@ -64,21 +64,15 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     component_size``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = _materialise(both.distinct())
-    labels = _materialise(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    links = compacted(both.distinct())
+    labels = compacted(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        offered = links.join(labels, links["src"] == labels["node"]).select(links["dst"].alias("node"), labels["label"])
-        updated = _materialise(
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "previous"), "node")
-            .where(F.col("label") != F.col("previous"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        offered = links.join(labels, links["src"] == labels["node"]).select(links["dst"].alias("node"), "label", F.lit(None).alias("previous"))
+        own = labels.select("node", "label", F.col("label").alias("previous"))
+        both = own.unionByName(offered).coalesce(links.rdd.getNumPartitions())
+        updated = compacted(both.groupBy("node").agg(F.min("label").alias("label"), F.min("previous").alias("previous")))
+        labels = updated.select("node", "label")
+        if updated.where("label != previous").isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")

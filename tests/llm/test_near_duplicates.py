@@ -7,7 +7,7 @@ from difflib import SequenceMatcher
 import numpy as np
 import pytest
 
-from tarmac.llm.near_duplicates import near_duplicate_classes
+from tarmac.llm.near_duplicates import _first_pairs, near_duplicate_classes
 
 
 def _words(rng, n: int) -> list[str]:
@@ -62,3 +62,9 @@ def test_links_inside_a_bucket_of_other_texts(spark):
         texts += [(2 * i, " ".join(passage + own)), (2 * i + 1, " ".join(passage + changed))]
     classes = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.class_id, r.class_size) for r in classes} == {(i, i // 2 * 2, 2) for i in range(80)}
+
+
+def test_all_pairs_of_a_bucket_of_three_meet(spark):
+    # the smallest node is the most central one too
+    shared = spark.createDataFrame([(7, 1, 3, 30), (7, 2, 3, 20), (7, 3, 3, 10)], "key long, node long, size long, rank long")
+    assert {tuple(r) for r in _first_pairs(shared).collect()} == {(1, 2), (1, 3), (2, 3)}
