@@ -29,14 +29,27 @@ SHINGLE = 5
 SKETCHES = 12
 SIMILARITY = 0.8
 #: A text meets so many times more texts of other classes in each further round.
-MORE_PARTNERS = 8
+MORE_PARTNERS = 64
 #: Words of 64 bits that sum up the words of a text, and texts of a bucket that are held against each other at once.
-PARITIES = 16
+PARITIES = 32
 BLOCK = 2048
 
 _ROUND = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _numbered(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """``hashes``, of which equal ones of one owner are told apart by their occurrence number."""
+    keys = hashes ^ mix(owner.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(keys, kind="stable")
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    place = np.arange(len(keys))
+    number = place - np.maximum.accumulate(np.where(new, place, 0))
+    out, repeated = hashes.copy(), order[number > 0]
+    out[repeated] = mix(hashes[repeated] + number[number > 0].astype(np.uint64))
+    return out
+
+
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     """Occurrence-labelled hash of every shingle, where those of text ``i`` begin, and the words.
 
@@ -59,16 +72,7 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
             value = (value * 0x100000001B3 + w + 1) & 0xFFFFFFFFFFFFFFFF
         total[starts[i]] = value
     total = mix(total)
-    # number the occurrences of equal shingles of one text
-    owner = np.repeat(np.arange(len(n)), count)
-    keys = total ^ mix(owner.astype(np.uint64) + np.uint64(1))
-    order = np.argsort(keys, kind="stable")
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[order][1:] != keys[order][:-1]
-    place = np.arange(len(keys))
-    number = place - np.maximum.accumulate(np.where(new, place, 0))
-    repeated = order[number > 0]
-    total[repeated] = mix(total[repeated] + number[number > 0].astype(np.uint64))
+    total = _numbered(total, np.repeat(np.arange(len(n)), count))
     return total, starts, found
 
 
@@ -174,13 +178,15 @@ def _compare(one: pa.Array, other: pa.Array) -> pa.Array:
 def _summary(texts: pa.Array) -> pa.Array:
     """Per text: its number of words, and for each of some bins whether an odd number of its words falls into it.
 
-    Two texts differ in at least as many words as they have different bits.
+    Two texts differ in at least as many words as they have different bits.  Each occurrence of a word has a bin of its
+    own, as frequent words would otherwise hide how often they occur.
     """
     sizes, parities = [np.zeros(0, np.int64)], [np.zeros((0, PARITIES), np.uint64)]
     for _, block in blocks(texts):
         found = words(block)
         size = np.diff(found.bounds)
-        bins = np.repeat(np.arange(len(size)), size) * (64 * PARITIES) + (mix(found.hashes) % np.uint64(64 * PARITIES)).astype(np.int64)
+        owner = np.repeat(np.arange(len(size)), size)
+        bins = owner * (64 * PARITIES) + (mix(_numbered(found.hashes, owner)) % np.uint64(64 * PARITIES)).astype(np.int64)
         odd = np.bincount(bins, minlength=len(size) * 64 * PARITIES) & 1
         sizes.append(size)
         parities.append(np.packbits(odd.astype(np.uint8)).view(np.uint64).reshape(len(size), PARITIES))

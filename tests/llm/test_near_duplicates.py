@@ -5,9 +5,10 @@ from __future__ import annotations
 from difflib import SequenceMatcher
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tarmac.llm.near_duplicates import _first_pairs, near_duplicate_classes
+from tarmac.llm.near_duplicates import _first_pairs, _pairs_apart, _summary, near_duplicate_classes
 
 
 def _words(rng, n: int) -> list[str]:
@@ -68,3 +69,16 @@ def test_all_pairs_of_a_bucket_of_three_meet(spark):
     # the smallest node is the most central one too
     shared = spark.createDataFrame([(7, 1, 3, 30), (7, 2, 3, 20), (7, 3, 3, 10)], "key long, node long, size long, rank long")
     assert {tuple(r) for r in _first_pairs(shared).collect()} == {(1, 2), (1, 3), (2, 3)}
+
+
+def test_long_texts_of_a_bucket_that_differ_in_frequent_words_need_no_alignment(spark):
+    # made up: a common passage of 500 words, then 150 frequent ones, each of them an even number of times
+    rng = np.random.default_rng(11)
+    passage, frequent = _words(rng, 500), _words(rng, 60)
+    texts = [" ".join(passage + list(np.repeat(rng.choice(frequent, 5, replace=False), 30))) for _ in range(60)]
+    texts += [text + " end" for text in texts[:3]]
+    found = _summary(pa.array(texts)).to_pylist()
+    summaries = spark.createDataFrame([(i, s["n_words"], bytearray(s["bits"])) for i, s in enumerate(found)], "node long, n_words long, bits binary")
+    apart = spark.createDataFrame([(7, i, i, len(texts)) for i in range(len(texts))], "key long, node long, class_id long, size long")
+    pairs = {(r.first, r.node) for r in _pairs_apart(apart, summaries, 100).collect()}
+    assert {(0, 60), (1, 61), (2, 62)} <= pairs and len(pairs) < 200  # of 1,953
