@@ -11,6 +11,7 @@ from tarmac.jobs import flights as flight_jobs
 from tarmac.jobs import rentals as rental_jobs
 from tarmac.streaming import flights as flight_streams
 from tarmac.streaming import rentals as rental_streams
+from tarmac.streaming import sources as st
 
 
 def rows(df):
@@ -112,5 +113,19 @@ def test_dedup_combines_copies_before_the_shuffle(spark, root):
         query.explain()
     text = buffer.getvalue()
     # A partial aggregate below the exchange, then the state store merge above it.
-    assert "partial_first" in text and "partial_min" in text
+    assert "partial_max" in text and "partial_min" in text
     assert text.index("StateStoreSave") < text.index("Exchange") < text.index("partial_min")
+    # The row's values are the key and nothing else carries them, so no task sorts rows or shuffles them with a digest.
+    assert "partial_first" not in text and "sha2" not in text and "Sort" not in text
+
+
+def test_dedup_over_several_micro_batches(spark, root):
+    folder = staged_source(root, ["movements_2021", "movements_2022"])
+    for dataset, part in (("sf0.001", "a"), ("odd", "b"), ("sf0.001", "c")):
+        arrive(root, folder, "movements_2021", dataset, part)
+    arrive(root, folder, "movements_2022", "sf0.001", "a")
+    found = flight_streams.streaming_movement_dedup(spark, folder, batch_bytes=1000)
+    raw = spark.read.parquet(os.path.join(folder, "movements_2021.parquet")).unionByName(spark.read.parquet(os.path.join(folder, "movements_2022.parquet")))
+    assert_same_rows(rows(found), rows(raw.select(*found.columns).distinct()), "distinct movements")
+    batches = st.output_path(spark, "flights", "distinct_movements_stream", folder)
+    assert spark.read.parquet(batches).select("_batch").distinct().count() == 2
