@@ -10,7 +10,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ EARTH_KM = 6371.0
 NEIGHBOURS = 5
 #: Vehicles of one model in a cube, beyond which it is divided.
 CUBE_ROWS = 1000
+#: Vehicles that are searched in one call, about: many cubes together.
+GROUP_ROWS = 20_000
 #: The smallest cubes are halved so many times; they are about six metres wide, so few positions fit into one.
 FINEST = 21
 #: Cubes are halved so many times at once.
@@ -50,24 +52,47 @@ def _side(level: Column) -> Column:
     return F.lit(2.0) / F.pow(F.lit(2.0), level)
 
 
-def _nearest(searching: DataFrame, priced: DataFrame, number: int) -> DataFrame:
-    """For each place, the nearest vehicles of the cube it is paired with: ``PLACE, distance, rate``."""
+def _cube_numbers(places: pa.Table, vehicles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers from 0 for the cubes of both tables, equal where all of ``CUBE`` is."""
+    cubes = pa.concat_tables([places.select(CUBE), vehicles.select(CUBE)])
+    numbers = np.zeros(len(cubes), np.int64)
+    for c in CUBE:
+        codes = cubes[c].combine_chunks().dictionary_encode().indices.to_numpy()
+        numbers = np.unique(numbers * len(cubes) + codes, return_inverse=True)[1]
+    return numbers[: len(places)], numbers[len(places) :]
 
-    def search(places: pd.DataFrame, vehicles: pd.DataFrame) -> pd.DataFrame:
-        vehicles = vehicles.sort_values("rate_daily", kind="stable")  # ties in distance go to the lower rate
-        to, rates = vehicles[POINT].to_numpy(), vehicles["rate_daily"].to_numpy(np.int32)
-        found = [places[PLACE].iloc[:0].assign(distance=np.zeros(0), rate=np.zeros(0, np.int32))]
-        for begin in range(0, len(places) if len(to) else 0, 1024):
-            block = places.iloc[begin : begin + 1024]
-            squares = sum((block[axis].to_numpy()[:, None] - to[:, i]) ** 2 for i, axis in enumerate(POINT))
-            best = np.argsort(squares, axis=1, kind="stable")[:, :number]
-            rows = block[PLACE].loc[block.index.repeat(best.shape[1])]
-            found.append(rows.assign(distance=np.sqrt(np.take_along_axis(squares, best, axis=1)).ravel(), rate=rates[best].ravel()))
-        return pd.concat(found)
+
+def _nearest(searching: DataFrame, priced: DataFrame, number: int, groups: int) -> DataFrame:
+    """For each place, the nearest vehicles of the cube it is paired with: ``PLACE, distance, rate``.
+
+    Cubes hold few vehicles, so they are dealt into ``groups`` that Python searches in one call each.
+    """
+
+    def search(places: pa.Table, vehicles: pa.Table) -> pa.Table:
+        at, held = _cube_numbers(places, vehicles)
+        rates = vehicles["rate_daily"].to_numpy()
+        order = np.lexsort((rates, held))  # ties in distance go to the lower rate
+        held, rates, to = held[order], rates[order], [vehicles[axis].to_numpy()[order] for axis in POINT]
+        asking = np.argsort(at, kind="stable")
+        at, own = at[asking], [places[axis].to_numpy()[asking] for axis in POINT]
+        cubes, begins = np.unique(at, return_index=True)
+        ends = np.searchsorted(at, cubes, side="right")
+        firsts, lasts = np.searchsorted(held, cubes), np.searchsorted(held, cubes, side="right")
+        found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int32))]
+        for begin, end, first, last in zip(*(x.tolist() for x in (begins, ends, firsts, lasts)), strict=True):
+            for low in range(begin, end if last > first else begin, 1024):
+                high = min(end, low + 1024)
+                squares = sum((a[low:high, None] - b[first:last]) ** 2 for a, b in zip(own, to, strict=True))
+                best = np.argsort(squares, axis=1, kind="stable")[:, :number]
+                near = np.take_along_axis(squares, best, axis=1)
+                found.append((np.repeat(asking[low:high], best.shape[1]), near.ravel(), rates[first + best].ravel()))
+        rows, squares, nearest = (np.concatenate(x) for x in zip(*found, strict=True))
+        return places.select(PLACE).take(pa.array(rows)).append_column("distance", pa.array(np.sqrt(squares))).append_column("rate", pa.array(nearest, pa.int32()))
 
     schema = "make string, model string, latitude float, longitude float, distance double, rate int"
-    vehicles = priced.toDF(*priced.columns)  # both sides may come from the same rows
-    return searching.groupBy(*CUBE).cogroup(vehicles.groupBy(*CUBE)).applyInPandas(search, schema)
+    group = F.pmod(F.xxhash64(*CUBE), F.lit(groups)).alias("group")
+    sides = [df.select("*", group) for df in (searching, priced.toDF(*priced.columns))]  # both may come from the same rows
+    return sides[0].groupBy("group").cogroup(sides[1].groupBy("group")).applyInArrow(search, schema)
 
 
 def _in_cubes(vehicles: DataFrame, number: int, cube_rows: int) -> DataFrame:
@@ -128,10 +153,11 @@ def comparable_listings_nearby(rentals: DataFrame, neighbours: int = NEIGHBOURS,
     rows = _in_cubes(vehicles, number, cube_rows)
     priced = rows.where(F.col("rate_daily").isNotNull()).select(*CUBE, *POINT, "rate_daily")
     searching = rows.select(*PLACE, *POINT, "level", "cx", "cy", "cz", "within").distinct()
-    own = checkpointed(_nearest(searching.drop("within"), priced, number))
+    groups = rows.count() // GROUP_ROWS + 1
+    own = checkpointed(_nearest(searching.drop("within"), priced, number, groups))
     reached = own.groupBy(*PLACE).agg(F.when(F.count(F.lit(1)) >= number, F.max("distance")).alias("reached"))
     searching = searching.join(reached, PLACE, "left").withColumn("within", F.coalesce("reached", "within")).drop("reached")
-    others = _nearest(_other_cubes(searching, priced), priced, number)
+    others = _nearest(_other_cubes(searching, priced), priced, number, groups)
     found = own.unionByName(others).groupBy(*PLACE).agg(F.slice(F.array_sort(F.collect_list(F.struct("distance", "rate"))), 1, number).alias("near"))  # a few per cube met
 
     itself = F.array_position(F.transform("near", lambda x: (x["distance"] == 0) & (x["rate"] == F.col("rate_daily"))), F.lit(True))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tarmac.jobs import common as c
+from tarmac.plans import nearby
 from tarmac.plans.nearby import comparable_listings_nearby
 from tarmac.plans.rentals import VEHICLE_RENAMES
 
@@ -47,3 +48,16 @@ def test_nearest_comparable_vehicles(spark, root, size, cube_rows):
     for (own, a), (_, b) in zip(found, expected):
         assert a == (None, None) == b or a == pytest.approx(b, abs=1e-4), own
     assert any(own[-1] == 5 for own, _ in found)
+
+
+def test_cubes_are_searched_many_at_a_time(spark, root, monkeypatch):
+    calls, search = spark.sparkContext.accumulator(0), nearby._cube_numbers
+
+    def counted(places, vehicles):
+        calls.add(1)
+        return search(places, vehicles)
+
+    monkeypatch.setattr(nearby, "_cube_numbers", counted)
+    rentals = c.rentals(spark, os.path.join(root, "sf0.001"))
+    assert comparable_listings_nearby(rentals, cube_rows=8).count() > 100
+    assert 0 < calls.value <= 4  # one group of cubes in each of the two searches, not a call per cube
