@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.casts import minute_of_day
-from tarmac.operators.relational import checkpointed, sized_broadcast
+from tarmac.operators.relational import checkpointed, sized_broadcast, stored
 from tarmac.plans.flights import FLIGHT_COLUMNS, LANDING, TAKEOFF
 
 # Ship the pairing function to the workers by value, so that tasks run without the package installed there.
@@ -111,8 +111,8 @@ def flight_legs(flights: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
         (F.unix_date("fecha").cast("long") * 1440 + minute_of_day("horaUTC")).alias("minute"),
         "pasajeros",
     ]
-    movements = reported.distinct().select(*columns)
-    busy = checkpointed(reported.select(*columns).groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_rows).select(*(F.col(c).alias(f"_{c}") for c in ROUTE)))
+    movements = stored(reported.distinct().select(*columns))  # read up to four times below
+    busy = checkpointed(movements.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_rows).select(*(F.col(c).alias(f"_{c}") for c in ROUTE)))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ROUTE]
     whole = F.lit(None).cast("long").alias("stretch")
     if busy.isEmpty():

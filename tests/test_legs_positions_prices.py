@@ -59,6 +59,12 @@ def test_legs_of_busy_routes_match_plain_pairing(spark, root):
     assert Counter(tuple(r) for r in flight_legs(movements, busy_rows=3).collect()) == expected
 
 
+def test_legs_read_the_extracts_once(spark, root):
+    # the extracts are cleaned while the distinct movements are stored; all later steps read those
+    legs = flight_legs(c.flights(spark, os.path.join(root, "sf0.001")), busy_rows=3)
+    assert legs.inputFiles() and not [path for path in legs.inputFiles() if "movements_202" in path]
+
+
 def test_legs_on_a_busy_route(spark):
     # movements made up for the test: a take-off every 7 minutes, landings 50 minutes later, some missing
     start = dt.datetime(2021, 3, 1)
